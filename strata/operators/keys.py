@@ -96,3 +96,39 @@ def assign_surrogate_key(
         name, (F.lit(start - 1) + F.col("_key_offset") + F.row_number().over(within)).cast("long")
     )
     return numbered.drop("_key_bucket", "_key_offset")
+
+
+def global_rank(
+    df: DataFrame,
+    value: str,
+    name: str,
+    *,
+    descending: bool = False,
+    total: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+) -> DataFrame:
+    """SQL ``rank()`` of ``value`` over the whole table (1 plus the number of rows with a
+    strictly smaller value, or larger when ``descending``), computed per ordered bucket
+    plus the bucket's offset, so no task holds the whole table.  NULL ranks first.
+    With ``total``, the table's row count is added as that column."""
+    sort_col = "_rank_value"
+    staged = df.withColumn(sort_col, -F.col(value) if descending else F.col(value))
+    rows = staged.count()
+    buckets = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
+    cuts = cut_points(staged, [sort_col], buckets, rows)
+    staged = staged.withColumn("_rank_bucket", bucket_of([sort_col], cuts))
+    sizes = staged.groupBy("_rank_bucket").agg(F.count(F.lit(1)).alias("_rank_rows"))
+    running = Window.orderBy("_rank_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_rank_bucket",
+        F.coalesce(F.sum("_rank_rows").over(running), F.lit(0)).cast("long").alias("_rank_offset"),
+        F.sum("_rank_rows").over(Window.partitionBy()).cast("long").alias("_rank_total"),
+    )
+    within = Window.partitionBy("_rank_bucket").orderBy(F.col(sort_col).asc_nulls_first())
+    ranked = staged.join(F.broadcast(offsets), "_rank_bucket").withColumn(
+        name, (F.col("_rank_offset") + F.rank().over(within)).cast("long")
+    )
+    if total:
+        ranked = ranked.withColumnRenamed("_rank_total", total)
+    return ranked.drop("_rank_bucket", "_rank_offset", "_rank_total", sort_col)
