@@ -50,11 +50,13 @@ def skew_join(
     *,
     hot_keys: Sequence | None = None,
     salts: int | None = None,
+    extra: Column | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_key == right_key`` (NULL never matches),
     salting ``hot_keys``.  ``how`` is any join type that keeps at most the left side's
     columns and rows of the right side: left, inner, left_semi or left_anti.  Column
-    names of the two sides must not clash."""
+    names of the two sides must not clash.  ``extra`` adds a further join condition,
+    such as a date range."""
     salts = default_salts(left) if salts is None else salts
     hot = list(hot_keys or [])
     left = left.withColumn("_jk", left_key)
@@ -72,5 +74,7 @@ def skew_join(
     else:
         right = right.withColumn("_rjs", F.lit(0))
     cond = (F.col("_jk") == F.col("_rjk")) & (F.col("_js") == F.col("_rjs"))
+    if extra is not None:
+        cond = cond & extra
     joined = left.join(right, cond, how)
     return joined.drop(*[h for h in ("_jk", "_js", "_rjk", "_rjs") if h in joined.columns])
