@@ -593,21 +593,25 @@ def layer_reconciliation(spark: SparkSession, source_dir: str, as_of=None) -> Da
     parts = []
     null_long = F.lit(None).cast("long")
     for name in RAW_TABLES:
+        sales = name == "crm_sales_details"
         r = raw[name].agg(
+            F.lit(name).alias("table_name"),
             F.count(F.lit(1)).cast("long").alias("raw_rows"),
-            (F.sum("sls_sales").cast("long") if name == "crm_sales_details" else null_long).alias("raw_amount"),
+            (F.sum("sls_sales").cast("long") if sales else null_long).alias("raw_amount"),
         )
         c = silver[name].agg(
+            F.lit(name).alias("table_name"),
             F.count(F.lit(1)).cast("long").alias("clean_rows"),
-            (F.sum("sls_sales").cast("long") if name == "crm_sales_details" else null_long).alias("clean_amount"),
+            (F.sum("sls_sales").cast("long") if sales else null_long).alias("clean_amount"),
         )
-        if name == "crm_sales_details":
-            f = star.fact_sale.agg(F.count(F.lit(1)).cast("long").alias("fact_rows"), F.sum("total_amount").cast("long").alias("fact_amount"))
-        else:
-            f = spark.range(1).select(null_long.alias("fact_rows"), null_long.alias("fact_amount"))
+        f = star.fact_sale.agg(
+            F.lit(name).alias("table_name"),
+            (F.count(F.lit(1)).cast("long") if sales else null_long).alias("fact_rows"),
+            (F.sum("total_amount").cast("long") if sales else null_long).alias("fact_amount"),
+        ) if sales else spark.createDataFrame([(name, None, None)], "table_name string, fact_rows bigint, fact_amount bigint")
         parts.append(
-            r.crossJoin(c).crossJoin(f).select(
-                F.lit(name).alias("table_name"), "raw_rows", "clean_rows", "raw_amount", "clean_amount", "fact_rows", "fact_amount"
+            r.join(c, "table_name").join(f, "table_name").select(
+                "table_name", "raw_rows", "clean_rows", "raw_amount", "clean_amount", "fact_rows", "fact_amount"
             )
         )
     out = parts[0]

@@ -75,5 +75,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "strat
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
