@@ -26,6 +26,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("op", T.StringType()),
     ]
 )
 
@@ -58,12 +59,21 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def commit(self, layer: str, paths: dict[str, str], run_id: str) -> None:
-        """Make table versions visible, all in one manifest file."""
+    def commit(self, layer: str, paths: dict[str, str], run_id: str, op: str = "replace") -> None:
+        """Make table versions visible, all in one manifest file.  ``op`` is
+        ``replace`` (the folder becomes the whole table) or ``append`` (the folder is
+        added to the table's current folders)."""
         now = datetime.now(timezone.utc)
-        rows = [(layer, t, p, run_id, now) for t, p in paths.items()]
+        rows = [(layer, t, p, run_id, now, op) for t, p in paths.items()]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest)
 
+    def append(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
+        """Add rows to a table as a new committed part; earlier parts are untouched."""
+        run_id = run_id or new_run_id()
+        path = self.write(layer, f"{table}/_parts", df, run_id)
+        self.commit(layer, {table: path}, run_id, op="append")
+        return path
+
     def replace(self, layer: str, tables: dict[str, DataFrame], run_id: str | None = None) -> dict[str, str]:
         """Write all ``tables`` of a layer and then commit them together."""
         run_id = run_id or new_run_id()
@@ -71,32 +81,44 @@ class Warehouse:
         self.commit(layer, paths, run_id)
         return paths
 
-    def current(self, layer: str) -> dict[str, str]:
-        """Committed folder of every table of a layer (the latest commit per table)."""
+    def _entries(self, layer: str) -> list:
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
         except AnalysisException:
-            return {}
-        latest = m.filter(F.col("layer") == layer).groupBy("table_name").agg(
-            F.max_by("path", F.struct("committed_at", "run_id")).alias("path")
-        )
-        return {r["table_name"]: r["path"] for r in latest.collect()}
+            return []
+        # The manifest holds one small row per commit.
+        return m.filter(F.col("layer") == layer).select("table_name", "path", "committed_at", "run_id", "op").collect()
+
+    def parts(self, layer: str) -> dict[str, list[str]]:
+        """Committed folders of every table of a layer: the latest replacement and every
+        append committed after it."""
+        out: dict[str, list[str]] = {}
+        for e in sorted(self._entries(layer), key=lambda e: (e["committed_at"], e["run_id"])):
+            if (e["op"] or "replace") == "replace":
+                out[e["table_name"]] = [e["path"]]
+            else:
+                out.setdefault(e["table_name"], []).append(e["path"])
+        return out
+
+    def current(self, layer: str) -> dict[str, str]:
+        """Latest replacement folder of every table of a layer."""
+        return {t: paths[0] for t, paths in self.parts(layer).items()}
 
     def has(self, layer: str, table: str) -> bool:
-        return table in self.current(layer)
+        return table in self.parts(layer)
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The committed version of a table."""
-        paths = self.current(layer)
-        if table not in paths:
+        """The committed rows of a table (all of its current folders)."""
+        paths = self.parts(layer).get(table)
+        if not paths:
             raise KeyError(f"{layer}.{table} has never been committed in {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(paths[table])
+        return reader.parquet(*paths)
 
     def publish_views(self, layer: str, names: list[str] | None = None) -> None:
         """Register committed tables of a layer as session views named after them."""
-        for name, path in self.current(layer).items():
+        for name in self.parts(layer):
             if names is None or name in names:
-                self.spark.read.parquet(path).createOrReplaceTempView(name)
+                self.read(layer, name).createOrReplaceTempView(name)
