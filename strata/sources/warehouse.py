@@ -122,3 +122,19 @@ class Warehouse:
         for name in self.parts(layer):
             if names is None or name in names:
                 self.read(layer, name).createOrReplaceTempView(name)
+
+    def register_catalog(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> list[str]:
+        """Expose the committed tables as ``<layer>.<table>`` in the session catalog: one
+        database per layer and one view per table over its current folders.  Re-run
+        after each commit to move the views to the new versions."""
+        names = []
+        for layer in layers:
+            parts = self.parts(layer)
+            if not parts:
+                continue
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            for table, paths in parts.items():
+                body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {body}")
+                names.append(f"{layer}.{table}")
+        return names
