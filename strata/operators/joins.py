@@ -78,3 +78,37 @@ def skew_join(
         cond = cond & extra
     joined = left.join(right, cond, how)
     return joined.drop(*[h for h in ("_jk", "_js", "_rjk", "_rjs") if h in joined.columns])
+
+
+# Lookup sides with at most this many rows are broadcast.  Star lookups carry a key and
+# one or two narrow columns, so this bounds a broadcast to tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: Column,
+    right_key: Column,
+    how: str = "left",
+    *,
+    right_rows: int | None = None,
+    hot_keys: Sequence | None = None,
+    max_broadcast_rows: int = BROADCAST_ROWS,
+    extra: Column | None = None,
+) -> DataFrame:
+    """Join a large table to a lookup table.  When the lookup side's row count is known
+    and at most ``max_broadcast_rows`` it is broadcast, so the large side is never
+    shuffled (hot and NULL keys cost nothing); otherwise the salted shuffle join of
+    :func:`skew_join` is used, with ``hot_keys`` found by the caller or here."""
+    if right_rows is not None and right_rows <= max_broadcast_rows:
+        keyed_left = left.withColumn("_jk", left_key)
+        keyed_right = right.withColumn("_rjk", right_key)
+        cond = F.col("_jk") == F.col("_rjk")
+        if extra is not None:
+            cond = cond & extra
+        joined = keyed_left.join(F.broadcast(keyed_right), cond, how)
+        return joined.drop(*[h for h in ("_jk", "_rjk") if h in joined.columns])
+    if hot_keys is None:
+        hot_keys = frequent_values(left, {"k": left_key})["k"]
+    return skew_join(left, right, left_key, right_key, how, hot_keys=hot_keys, extra=extra)

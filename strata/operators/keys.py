@@ -15,11 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
 SAMPLE_PER_BUCKET = 64
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's checkpoint folder and read it from there,
+    cutting its lineage (a lost executor then re-reads files, not joins)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _sort_key(row: Sequence) -> tuple:
     # Ascending with NULL first, comparable across NULLs.
     return tuple((0,) if v is None else (1, v) for v in row)
@@ -78,7 +87,12 @@ def assign_surrogate_key(
     """Number rows ``start``, ``start + 1``, ... without gaps in ``order_by`` order
     (ascending, NULL first).  Rows equal in ``order_by`` are ordered by the remaining
     columns, so the numbering is repeatable.  The key is a ``long`` column ``name``.
+
+    The input is checkpointed once to the shared checkpoint folder: counting,
+    sampling and numbering then read the same materialised rows instead of
+    recomputing the input's joins three times.
     """
+    df = materialize(df)
     rows = df.count()
     buckets = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
     cuts = cut_points(df, order_by, buckets, rows)
@@ -113,7 +127,7 @@ def global_rank(
     plus the bucket's offset, so no task holds the whole table.  NULL ranks first.
     With ``total``, the table's row count is added as that column."""
     sort_col = "_rank_value"
-    staged = df.withColumn(sort_col, -F.col(value) if descending else F.col(value))
+    staged = materialize(df.withColumn(sort_col, -F.col(value) if descending else F.col(value)))
     rows = staged.count()
     buckets = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
     cuts = cut_points(staged, [sort_col], buckets, rows)

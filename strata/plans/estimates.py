@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import int_to_date, month_start
 from strata.functions.text import match_key
-from strata.operators.joins import frequent_values, skew_join
+from strata.operators.joins import frequent_values, lookup_join
 from strata.plans.gold import star_from_raw
 from strata.sources.tables import read_raw
 
@@ -49,8 +49,7 @@ def approx_line_amount_quantiles(spark: SparkSession, source_dir: str, as_of=Non
     star = star_from_raw(spark, source_dir, as_of)
     f = star.fact_sale.filter(F.col("total_amount").isNotNull()).select("product_key", "total_amount")
     lines = star.dim_product.select(F.col("product_key").alias("_pk"), "product_line")
-    hot = frequent_values(f, {"k": F.col("product_key")})["k"]
-    rows = skew_join(f, lines, F.col("product_key"), F.col("_pk"), "left", hot_keys=hot)
+    rows = lookup_join(f, lines, F.col("product_key"), F.col("_pk"), "left", right_rows=star.dim_product_rows)
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = rows.groupBy("product_line").agg(F.count(F.lit(1)).cast("long").alias("lines"), q.alias("_q"))
     return out.select(

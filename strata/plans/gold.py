@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from strata.functions.codes import prefer_source
 from strata.functions.text import match_key
 from strata.operators.history import current_versions
-from strata.operators.joins import frequent_values, skew_join
-from strata.operators.keys import assign_surrogate_key
+from strata.operators.joins import BROADCAST_ROWS, frequent_values, lookup_join, skew_join
+from strata.operators.keys import assign_surrogate_key, materialize
 from strata.plans.silver import CLEANED_TABLES_SQL, clean_all
 from strata.schemas import GOLD
 from strata.session import AsOf, resolve_as_of
@@ -48,7 +48,7 @@ def build_dim_customer(customers: DataFrame, demographics: DataFrame, locations:
         F.col("_d_bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return _conform(assign_surrogate_key(rows, ["customer_id"], "customer_key"), "dim_customer")
+    return materialize(_conform(assign_surrogate_key(rows, ["customer_id"], "customer_key"), "dim_customer"))
 
 
 def build_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -70,18 +70,29 @@ def build_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("product_start_date"),
     )
-    return _conform(assign_surrogate_key(rows, ["product_start_date", "product_id"], "product_key"), "dim_product")
+    return materialize(_conform(assign_surrogate_key(rows, ["product_start_date", "product_id"], "product_key"), "dim_product"))
 
 
-def build_fact_sale(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def build_fact_sale(
+    sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, product_rows: int | None = None, customer_rows: int | None = None
+) -> DataFrame:
     """Cleaned order lines with the current product's key and the customer's key.
-    Products and customers that hold a large share of lines are salted so no single
-    task receives all their lines."""
-    hot = frequent_values(sales, {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")})
+
+    A dimension whose row count is known to be small is broadcast, so the order lines
+    are not shuffled at all; a larger one is joined by a shuffle in which products and
+    customers holding a large share of lines are salted over many tasks."""
+    small = {
+        "product": product_rows is not None and product_rows <= BROADCAST_ROWS,
+        "customer": customer_rows is not None and customer_rows <= BROADCAST_ROWS,
+    }
+    sketch = {k: e for k, e in {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")}.items() if not small[k]}
+    hot = frequent_values(sales, sketch) if sketch else {}
     prod = dim_product.select(F.col("product_number").alias("_p_number"), "product_key")
     cust = dim_customer.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    joined = skew_join(sales, prod, match_key("sls_prd_key"), match_key("_p_number"), "left", hot_keys=hot["product"])
-    joined = skew_join(joined, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", hot_keys=hot["customer"])
+    joined = lookup_join(
+        sales, prod, match_key("sls_prd_key"), match_key("_p_number"), "left", right_rows=product_rows, hot_keys=hot.get("product", [])
+    )
+    joined = lookup_join(joined, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", right_rows=customer_rows, hot_keys=hot.get("customer", []))
     rows = joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -105,6 +116,8 @@ class Star:
     dim_customer: DataFrame
     dim_product: DataFrame
     fact_sale: DataFrame
+    dim_customer_rows: int | None = None
+    dim_product_rows: int | None = None
 
     def relations(self) -> dict[str, DataFrame]:
         return {"dim_customer": self.dim_customer, "dim_product": self.dim_product, "fact_sale": self.fact_sale}
@@ -115,8 +128,10 @@ def build_star(silver: dict[str, DataFrame], as_of=None) -> Star:
     as_of = resolve_as_of(as_of)
     dim_c = build_dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     dim_p = build_dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = build_fact_sale(silver["crm_sales_details"], dim_p, dim_c)
-    return Star(as_of, silver, dim_c, dim_p, fact)
+    # Both dimensions are materialised, so counting them reads their checkpoint files.
+    c_rows, p_rows = dim_c.count(), dim_p.count()
+    fact = build_fact_sale(silver["crm_sales_details"], dim_p, dim_c, p_rows, c_rows)
+    return Star(as_of, silver, dim_c, dim_p, fact, c_rows, p_rows)
 
 
 def star_from_raw(spark: SparkSession, source_dir: str, as_of=None) -> Star:
@@ -181,8 +196,8 @@ def revenue_by_country_category_of(star: Star) -> DataFrame:
     )
     cust = star.dim_customer.select(F.col("customer_key").alias("_ck"), "country")
     prod = star.dim_product.select(F.col("product_key").alias("_pk"), "category")
-    rows = skew_join(pairs, cust, F.col("customer_key"), F.col("_ck"), "left")
-    rows = skew_join(rows, prod, F.col("product_key"), F.col("_pk"), "left")
+    rows = lookup_join(pairs, cust, F.col("customer_key"), F.col("_ck"), "left", right_rows=star.dim_customer_rows)
+    rows = lookup_join(rows, prod, F.col("product_key"), F.col("_pk"), "left", right_rows=star.dim_product_rows)
     return rows.groupBy("country", "category").agg(
         F.sum("_rev").cast("long").alias("revenue"),
         F.sum("_qty").cast("long").alias("quantity"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import completed_years, month_start, months_between_starts
 from strata.functions.text import match_key
-from strata.operators.joins import frequent_values, skew_join
+from strata.operators.joins import frequent_values, lookup_join, skew_join
 from strata.operators.keys import global_rank
 from strata.plans.gold import STAR_SQL, Star, star_from_raw
 from strata.plans.silver import CLEANED_TABLES_SQL, clean_all
@@ -307,7 +307,7 @@ def _fact_by_product(star: Star, *group: F.Column) -> DataFrame:
 
 def _with_product(partial: DataFrame, star: Star, *cols: str) -> DataFrame:
     prod = star.dim_product.select(F.col("product_key").alias("_pk"), *cols)
-    return skew_join(partial, prod, F.col("product_key"), F.col("_pk"), "left")
+    return lookup_join(partial, prod, F.col("product_key"), F.col("_pk"), "left", right_rows=star.dim_product_rows)
 
 
 def yearly_sales_by_product_line(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -478,7 +478,7 @@ def age_band_revenue(spark: SparkSession, source_dir: str, as_of=None) -> DataFr
     star = _star(spark, source_dir, as_of)
     per_cust = star.fact_sale.groupBy("customer_key").agg(F.sum("total_amount").alias("_rev"), F.count(F.lit(1)).alias("_lines"))
     cust = star.dim_customer.select(F.col("customer_key").alias("_ck"), "birth_date")
-    rows = skew_join(per_cust, cust, F.col("customer_key"), F.col("_ck"), "left")
+    rows = lookup_join(per_cust, cust, F.col("customer_key"), F.col("_ck"), "left", right_rows=star.dim_customer_rows)
     rows = rows.withColumn("band", age_band(completed_years("birth_date", as_of.day)))
     return rows.groupBy("band").agg(
         _sum_long("_rev", "revenue"), _sum_long("_lines", "lines"), F.count("customer_key").cast("long").alias("customers")
