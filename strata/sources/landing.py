@@ -145,34 +145,48 @@ def delivery_audit(landing: DataFrame) -> DataFrame:
     return per.select("feed", "file_name", "arrived_at", "data_lines", "bad_lines", status.alias("status"))
 
 
-def loaded_files(landing: DataFrame) -> DataFrame:
-    """(file_name, arrived_at) of the deliveries that load: earliest of their name and
-    with at most ten bad lines."""
-    audit = delivery_audit(landing)
-    return audit.filter(F.col("status") == "loaded").select(F.col("file_name").alias("_l_name"), F.col("arrived_at").alias("_l_at"))
+def checked_lines(landing: DataFrame) -> DataFrame:
+    """Every line of the earliest delivery of each file name, split into fields, with
+    its failure ``reason`` and ``field`` (NULL for good lines and headers) and its
+    delivery's ``status``: 'loaded', or 'failed' over ten bad lines.
+
+    Each delivery's bad-line count is an aggregation (combined on the map side); lines
+    get their delivery's status through a join on the delivery, with hot file names
+    salted.  Callers that derive several outputs materialise this once."""
+    lines = with_fields(earliest_deliveries(landing))
+    reason, position = any_feed_failure(F.col("feed"))
+    data = F.col("line_no") > 1
+    lines = lines.select("*", F.when(data, reason).alias("reason"), F.when(data, position).alias("field"))
+    per = lines.groupBy(F.col("file_name").alias("_d_name"), F.col("arrived_at").alias("_d_at")).agg(
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("_bad")
+    )
+    per = per.select("_d_name", "_d_at", F.when(F.col("_bad") > MAX_BAD_LINES, "failed").otherwise("loaded").alias("status"))
+    hot = frequent_values(lines, {"f": F.col("file_name")})["f"]
+    joined = skew_join(lines, per, F.col("file_name"), F.col("_d_name"), "inner", hot_keys=hot, extra=F.col("arrived_at") == F.col("_d_at"))
+    return joined.drop("_d_name", "_d_at")
 
 
-def quarantine(landing: DataFrame) -> DataFrame:
+def quarantine(landing: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Every data line of an earliest delivery that breaks the line rule, with the first
     reason and the 1-based position of the bad field."""
-    lines = with_fields(earliest_deliveries(landing).filter(F.col("line_no") > 1))
-    reason, position = any_feed_failure(F.col("feed"))
-    return lines.select("feed", "file_name", "line_no", "line", reason.alias("reason"), position.alias("field")).filter(
-        F.col("reason").isNotNull()
+    checked = checked_lines(landing) if checked is None else checked
+    return checked.filter(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "line", "reason", "field")
+
+
+def accepted_rows(checked: DataFrame, feed: str) -> DataFrame:
+    """Typed rows of one feed from checked lines: good data lines of loaded files, with
+    ``file_name``, ``line_no`` and ``arrived_at``."""
+    kept = checked.filter(
+        (F.col("feed") == feed) & (F.col("line_no") > 1) & F.col("reason").isNull() & (F.col("status") == "loaded")
     )
+    return kept.select(*typed_columns(feed), "file_name", "line_no", "arrived_at")
 
 
 def read_feed_with_arrival(landing: DataFrame, feed: str) -> DataFrame:
     """Typed raw rows of one feed: accepted data lines of its loaded files, fields bound
     by position, with the source ``file_name``, ``line_no`` and the delivery's
     ``arrived_at``.  Repeated lines stay."""
-    mine = landing.filter(F.col("feed") == feed)
-    ok = loaded_files(mine)
-    reason, _ = failure(feed)
-    lines = with_fields(mine.filter(F.col("line_no") > 1)).filter(reason.isNull())
-    hot = frequent_values(lines, {"f": F.col("file_name")})["f"]
-    kept = skew_join(lines, ok, F.col("file_name"), F.col("_l_name"), "left_semi", hot_keys=hot, extra=F.col("arrived_at") == F.col("_l_at"))
-    return kept.select(*typed_columns(feed), "file_name", "line_no", "arrived_at")
+    return accepted_rows(checked_lines(landing.filter(F.col("feed") == feed)), feed)
 
 
 def read_feed(landing: DataFrame, feed: str) -> DataFrame:
