@@ -16,11 +16,33 @@ def has_date_shape(c: ColumnOrName) -> Column:
     return c.between(10_000_000, 99_999_999)
 
 
+def _parts(c: Column) -> tuple[Column, Column, Column]:
+    return (c / 10000).cast("int"), ((c / 100).cast("int") % 100), c % 100
+
+
+def _month_start(c: Column) -> Column:
+    """First day of the value's month, with year and month clamped into range so the
+    expression can never fail, whatever the evaluation order."""
+    y, m, _ = _parts(c)
+    return F.make_date(F.least(F.greatest(y, F.lit(1)), F.lit(9999)), F.least(F.greatest(m, F.lit(1)), F.lit(12)), F.lit(1))
+
+
+def is_calendar_int(c: ColumnOrName) -> Column:
+    """True for an eight-digit positive ``yyyyMMdd`` integer naming a real calendar day.
+    Pure integer arithmetic: month 1-12 and day 1 to the month's last day."""
+    c = _col(c)
+    _, m, d = _parts(c)
+    return has_date_shape(c) & m.between(1, 12) & (d >= 1) & (d <= F.dayofmonth(F.last_day(_month_start(c))))
+
+
 def int_to_date(c: ColumnOrName) -> Column:
     """``yyyyMMdd`` integer to date; NULL when NULL, not positive, not eight digits
-    or not a real calendar date."""
+    or not a real calendar date.  Built from the digits with integer arithmetic, so no
+    text is formatted or parsed per row."""
     c = _col(c)
-    return F.when(has_date_shape(c), F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    _, _, d = _parts(c)
+    day = F.least(F.greatest(d, F.lit(1)), F.lit(31))
+    return F.when(is_calendar_int(c), F.date_add(_month_start(c), day - 1))
 
 
 def int_to_date_strict(c: ColumnOrName) -> Column:
@@ -32,7 +54,7 @@ def int_to_date_strict(c: ColumnOrName) -> Column:
 def is_not_calendar(c: ColumnOrName) -> Column:
     """True for an eight-digit positive integer that is no real ``yyyyMMdd`` date."""
     c = _col(c)
-    return has_date_shape(c) & F.try_to_date(c.cast("string"), "yyyyMMdd").isNull()
+    return has_date_shape(c) & ~is_calendar_int(c)
 
 
 def iso_text_to_date(c: ColumnOrName) -> Column:

@@ -81,6 +81,7 @@ def assign_surrogate_key(
     name: str,
     *,
     start: int = 1,
+    rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
@@ -88,12 +89,14 @@ def assign_surrogate_key(
     (ascending, NULL first).  Rows equal in ``order_by`` are ordered by the remaining
     columns, so the numbering is repeatable.  The key is a ``long`` column ``name``.
 
-    The input is checkpointed once to the shared checkpoint folder: counting,
-    sampling and numbering then read the same materialised rows instead of
-    recomputing the input's joins three times.
+    Unless the caller passes the row count of an already materialised ``df``, the
+    input is checkpointed once to the shared checkpoint folder: counting, sampling
+    and numbering then read the same rows instead of recomputing the input three
+    times.
     """
-    df = materialize(df)
-    rows = df.count()
+    if rows is None:
+        df = materialize(df)
+        rows = df.count()
     buckets = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
     cuts = cut_points(df, order_by, buckets, rows)
     tiebreak = [c for c in df.columns if c not in order_by]

@@ -29,14 +29,39 @@ def _conform(df: DataFrame, relation: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in GOLD[relation].fields])
 
 
+def join_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Customers with ERP birth date and gender (``_d_bdate``, ``_d_gen``), matched on the
+    customer number ignoring case and trailing spaces; a repeated ERP id multiplies."""
+    demo = demographics.select(F.col("cid").alias("_d_cid"), F.col("bdate").alias("_d_bdate"), F.col("gen").alias("_d_gen"))
+    return skew_join(customers, demo, match_key("cst_key"), match_key("_d_cid"), "left").drop("_d_cid")
+
+
+def join_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customers with the ERP country (``_l_cntry``); no match gives NULL, not Unknown."""
+    loc = locations.select(F.col("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry"))
+    return skew_join(customers, loc, match_key("cst_key"), match_key("_l_cid"), "left").drop("_l_cid")
+
+
+def join_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product versions with ERP category, subcategory and maintenance."""
+    cats = categories.select(
+        F.col("id").alias("_c_id"), F.col("cat").alias("_c_cat"), F.col("subcat").alias("_c_subcat"), F.col("maintenance").alias("_c_maint")
+    )
+    return skew_join(products, cats, match_key("cat_id"), match_key("_c_id"), "left").drop("_c_id")
+
+
 def build_dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Cleaned CRM customers with ERP birth date, gender and country, keyed 1..N in
     customer id order.  CRM gender wins unless Unknown; a missing location gives a
     NULL country."""
-    demo = demographics.select(F.col("cid").alias("_d_cid"), F.col("bdate").alias("_d_bdate"), F.col("gen").alias("_d_gen"))
-    loc = locations.select(F.col("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry"))
-    joined = skew_join(customers, demo, match_key("cst_key"), match_key("_d_cid"), "left")
-    joined = skew_join(joined, loc, match_key("cst_key"), match_key("_l_cid"), "left")
+    return dim_customer_and_rows(customers, demographics, locations)[0]
+
+
+def dim_customer_and_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> tuple[DataFrame, int]:
+    """The customer dimension and its exact row count.  Its rows are materialised once
+    before numbering, so the count, the numbering and every later lookup read the
+    same checkpointed rows."""
+    joined = join_location(join_demographics(customers, demographics), locations)
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -48,16 +73,20 @@ def build_dim_customer(customers: DataFrame, demographics: DataFrame, locations:
         F.col("_d_bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return materialize(_conform(assign_surrogate_key(rows, ["customer_id"], "customer_key"), "dim_customer"))
+    rows = materialize(rows)
+    n = rows.count()
+    return _conform(assign_surrogate_key(rows, ["customer_id"], "customer_key", rows=n), "dim_customer"), n
 
 
 def build_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with ERP category data, keyed 1..N by start date
     (NULL first) then product id."""
-    cats = categories.select(
-        F.col("id").alias("_c_id"), F.col("cat").alias("_c_cat"), F.col("subcat").alias("_c_subcat"), F.col("maintenance").alias("_c_maint")
-    )
-    joined = skew_join(current_versions(products, "prd_end_dt"), cats, match_key("cat_id"), match_key("_c_id"), "left")
+    return dim_product_and_rows(products, categories)[0]
+
+
+def dim_product_and_rows(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+    """The product dimension and its exact row count (rows materialised once)."""
+    joined = join_category(current_versions(products, "prd_end_dt"), categories)
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -70,7 +99,24 @@ def build_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("product_start_date"),
     )
-    return materialize(_conform(assign_surrogate_key(rows, ["product_start_date", "product_id"], "product_key"), "dim_product"))
+    rows = materialize(rows)
+    n = rows.count()
+    return _conform(assign_surrogate_key(rows, ["product_start_date", "product_id"], "product_key", rows=n), "dim_product"), n
+
+
+def lookup_product_key(sales: DataFrame, dim_product: DataFrame, rows: int | None = None, hot_keys=None) -> DataFrame:
+    """Order lines with the key of every current product version whose number equals the
+    line's product (case and trailing spaces ignored), whatever the order date."""
+    prod = dim_product.select(F.col("product_number").alias("_p_number"), "product_key")
+    out = lookup_join(sales, prod, match_key("sls_prd_key"), match_key("_p_number"), "left", right_rows=rows, hot_keys=hot_keys)
+    return out.drop("_p_number")
+
+
+def lookup_customer_key(sales: DataFrame, dim_customer: DataFrame, rows: int | None = None, hot_keys=None) -> DataFrame:
+    """Order lines with the surrogate key of their customer id."""
+    cust = dim_customer.select(F.col("customer_id").alias("_c_id"), "customer_key")
+    out = lookup_join(sales, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", right_rows=rows, hot_keys=hot_keys)
+    return out.drop("_c_id")
 
 
 def build_fact_sale(
@@ -87,12 +133,8 @@ def build_fact_sale(
     }
     sketch = {k: e for k, e in {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")}.items() if not small[k]}
     hot = frequent_values(sales, sketch) if sketch else {}
-    prod = dim_product.select(F.col("product_number").alias("_p_number"), "product_key")
-    cust = dim_customer.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    joined = lookup_join(
-        sales, prod, match_key("sls_prd_key"), match_key("_p_number"), "left", right_rows=product_rows, hot_keys=hot.get("product", [])
-    )
-    joined = lookup_join(joined, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", right_rows=customer_rows, hot_keys=hot.get("customer", []))
+    joined = lookup_product_key(sales, dim_product, product_rows, hot.get("product", []))
+    joined = lookup_customer_key(joined, dim_customer, customer_rows, hot.get("customer", []))
     rows = joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -126,10 +168,8 @@ class Star:
 def build_star(silver: dict[str, DataFrame], as_of=None) -> Star:
     """The three star relations from the six cleaned tables."""
     as_of = resolve_as_of(as_of)
-    dim_c = build_dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    dim_p = build_dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    # Both dimensions are materialised, so counting them reads their checkpoint files.
-    c_rows, p_rows = dim_c.count(), dim_p.count()
+    dim_c, c_rows = dim_customer_and_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    dim_p, p_rows = dim_product_and_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = build_fact_sale(silver["crm_sales_details"], dim_p, dim_c, p_rows, c_rows)
     return Star(as_of, silver, dim_c, dim_p, fact, c_rows, p_rows)
 

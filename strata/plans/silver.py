@@ -10,43 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.codes import (
-    COUNTRY_ALIASES,
-    GENDER,
-    GENDER_PREFIXES,
-    MARITAL_STATUS,
-    PRODUCT_LINE,
-    canonicalize,
-    decode,
+from strata.functions.codes import COUNTRY_ALIASES, GENDER, GENDER_PREFIXES, MARITAL_STATUS, PRODUCT_LINE
+from strata.functions.text import match_key
+from strata.operators.cleanse import (
+    canonicalize_aliases,
     decode_by_prefix,
+    decode_codes,
+    drop_null_keys,
+    fill_defaults,
+    null_future_dates,
+    parse_int_dates,
+    repair_amount_and_price,
+    split_composite_key,
+    stamp_load_time,
+    strip_key_prefix,
+    strip_key_separators,
+    trim_text,
 )
-from strata.functions.dates import int_to_date, null_after
-from strata.functions.money import repaired_amount, repaired_price
-from strata.functions.text import key_prefix, key_rest, match_key, remove_all, strip_prefix, trim_spaces
-from strata.operators.history import drop_null_keys, latest_per_key, validity_end
+from strata.operators.history import latest_per_key, validity_end
 from strata.schemas import SILVER
-from strata.session import AsOf, resolve_as_of
+from strata.session import resolve_as_of
 
 
-def _stamp(as_of: AsOf):
-    return F.lit(as_of.stamp).cast("timestamp").alias("dwh_create_date")
+def _silver(df: DataFrame, table: str) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in SILVER[table].fields])
 
 
 def clean_customers(raw: DataFrame, as_of=None) -> DataFrame:
     """CRM customers: drop rows without an id, keep the latest row per id (a NULL
     creation date loses), trim names, decode marital status and gender."""
     as_of = resolve_as_of(as_of)
-    latest = latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], "cst_create_date")
-    return latest.select(
-        F.col("cst_id").cast("long").alias("cst_id"),
-        "cst_key",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
-        decode("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        decode("cst_gndr", GENDER).alias("cst_gndr"),
-        "cst_create_date",
-        _stamp(as_of),
-    )
+    df = latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], "cst_create_date")
+    df = trim_text(df, ["cst_firstname", "cst_lastname"])
+    df = decode_codes(df, "cst_marital_status", MARITAL_STATUS)
+    df = decode_codes(df, "cst_gndr", GENDER)
+    return _silver(stamp_load_time(df, as_of.stamp), "crm_cust_info")
 
 
 def product_version_end(raw_key: str = "prd_key", start: str = "prd_start_dt") -> F.Column:
@@ -57,67 +55,48 @@ def product_version_end(raw_key: str = "prd_key", start: str = "prd_start_dt") -
 
 
 def clean_products(raw: DataFrame, as_of=None) -> DataFrame:
-    """CRM product versions: split the category prefix from the product number,
-    default a missing cost to 0, decode the product line and rebuild every end date
-    from the next version's start (grouped by the raw key, before it is split)."""
+    """CRM product versions: rebuild every end date from the next version's start
+    (grouped by the raw key, before it is split), split the category prefix from the
+    product number, default a missing cost to 0 and decode the product line."""
     as_of = resolve_as_of(as_of)
-    return raw.select(
-        F.col("prd_id").cast("long").alias("prd_id"),
-        key_prefix("prd_key").alias("cat_id"),
-        key_rest("prd_key").alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
-        decode("prd_line", PRODUCT_LINE).alias("prd_line"),
-        "prd_start_dt",
-        product_version_end().alias("prd_end_dt"),
-        _stamp(as_of),
-    )
+    df = raw.withColumn("prd_end_dt", product_version_end())
+    df = split_composite_key(df, "prd_key", "cat_id")
+    df = fill_defaults(df, {"prd_cost": 0})
+    df = decode_codes(df, "prd_line", PRODUCT_LINE)
+    return _silver(stamp_load_time(df, as_of.stamp), "crm_prd_info")
 
 
 def clean_sales(raw: DataFrame, as_of=None) -> DataFrame:
     """CRM order lines: integer dates to dates, and amount and price repaired from each
     other's raw values.  No shuffle: one projection."""
     as_of = resolve_as_of(as_of)
-    return raw.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        F.col("sls_cust_id").cast("long").alias("sls_cust_id"),
-        int_to_date("sls_order_dt").alias("sls_order_dt"),
-        int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        int_to_date("sls_due_dt").alias("sls_due_dt"),
-        repaired_amount("sls_sales", "sls_quantity", "sls_price").cast("int").alias("sls_sales"),
-        "sls_quantity",
-        repaired_price("sls_sales", "sls_quantity", "sls_price").cast("int").alias("sls_price"),
-        _stamp(as_of),
-    )
+    df = parse_int_dates(raw, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+    df = repair_amount_and_price(df, "sls_sales", "sls_quantity", "sls_price")
+    return _silver(stamp_load_time(df, as_of.stamp), "crm_sales_details")
 
 
 def clean_demographics(raw: DataFrame, as_of=None) -> DataFrame:
     """ERP demographics: strip a leading NAS from ids, null birth dates after the run
     date, standardise gender text by its first letter."""
     as_of = resolve_as_of(as_of)
-    return raw.select(
-        strip_prefix("cid", "NAS").alias("cid"),
-        null_after("bdate", as_of.day).alias("bdate"),
-        decode_by_prefix("gen", GENDER_PREFIXES).alias("gen"),
-        _stamp(as_of),
-    )
+    df = strip_key_prefix(raw, "cid", "NAS")
+    df = null_future_dates(df, "bdate", as_of.day)
+    df = decode_by_prefix(df, "gen", GENDER_PREFIXES)
+    return _silver(stamp_load_time(df, as_of.stamp), "erp_cust_az12")
 
 
 def clean_locations(raw: DataFrame, as_of=None) -> DataFrame:
     """ERP locations: remove dashes from ids and standardise country codes and blanks."""
     as_of = resolve_as_of(as_of)
-    return raw.select(
-        remove_all("cid", "-").alias("cid"),
-        canonicalize("cntry", COUNTRY_ALIASES).alias("cntry"),
-        _stamp(as_of),
-    )
+    df = strip_key_separators(raw, "cid", "-")
+    df = canonicalize_aliases(df, "cntry", COUNTRY_ALIASES)
+    return _silver(stamp_load_time(df, as_of.stamp), "erp_loc_a101")
 
 
 def copy_categories(raw: DataFrame, as_of=None) -> DataFrame:
     """ERP product categories, copied unchanged with the load stamp."""
     as_of = resolve_as_of(as_of)
-    return raw.select("id", "cat", "subcat", "maintenance", _stamp(as_of))
+    return _silver(stamp_load_time(raw, as_of.stamp), "erp_px_cat_g1v2")
 
 
 CLEANERS = {
