@@ -46,9 +46,12 @@ def int_to_date(c: ColumnOrName) -> Column:
 
 
 def int_to_date_strict(c: ColumnOrName) -> Column:
-    """Like :func:`int_to_date`, but an eight-digit value that is no calendar date raises."""
+    """Like :func:`int_to_date`, but an eight-digit value that is no calendar date fails
+    the query (whatever the session's ANSI setting)."""
     c = _col(c)
-    return F.when(has_date_shape(c), F.to_date(c.cast("string"), "yyyyMMdd"))
+    bad = has_date_shape(c) & ~is_calendar_int(c)
+    message = F.concat(F.lit("impossible yyyyMMdd date: "), c.cast("string"))
+    return F.when(bad, F.raise_error(message).cast("date")).otherwise(int_to_date(c))
 
 
 def is_not_calendar(c: ColumnOrName) -> Column:

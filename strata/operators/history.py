@@ -14,14 +14,6 @@ def _tiebreak(df: DataFrame, used: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in df.columns if c not in used]
 
 
-def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows where any key column is NULL."""
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return df if cond is None else df.filter(cond)
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep one whole row per key: the one with the greatest ``order_col``; a NULL value
     loses to any value.  Ties are broken by the other columns, so the winner does not

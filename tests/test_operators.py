@@ -68,3 +68,16 @@ def test_salted_and_broadcast_lookups_equal_a_plain_left_join(spark):
     broadcast = lookup_join(left, right, F.col("key"), F.col("rkey"), "left", right_rows=4).select("line", "val").collect()
     assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
     assert sorted(map(tuple, broadcast), key=repr) == sorted(map(tuple, plain), key=repr)
+
+
+def test_strict_date_parse_fails_on_impossible_dates(spark):
+    import pytest
+
+    from strata.operators.cleanse import parse_int_dates
+
+    ok = spark.createDataFrame([(20240229,), (0,), (2024011,), (None,)], "d int")
+    assert [r["d"] for r in parse_int_dates(ok, ["d"], strict=True).collect()] == [dt.date(2024, 2, 29), None, None, None]
+    bad = spark.createDataFrame([(20230229,)], "d int")
+    with pytest.raises(Exception, match="impossible"):
+        parse_int_dates(bad, ["d"], strict=True).collect()
+    assert parse_int_dates(bad, ["d"]).collect()[0]["d"] is None
