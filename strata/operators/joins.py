@@ -96,11 +96,16 @@ def lookup_join(
     hot_keys: Sequence | None = None,
     max_broadcast_rows: int = BROADCAST_ROWS,
     extra: Column | None = None,
+    require_unique: bool = False,
 ) -> DataFrame:
     """Join a large table to a lookup table.  When the lookup side's row count is known
     and at most ``max_broadcast_rows`` it is broadcast, so the large side is never
     shuffled (hot and NULL keys cost nothing); otherwise the salted shuffle join of
-    :func:`skew_join` is used, with ``hot_keys`` found by the caller or here."""
+    :func:`skew_join` is used, with ``hot_keys`` found by the caller or here.  With
+    ``require_unique`` the join first checks that no lookup key repeats (a repeated key
+    multiplies rows) and raises ``ValueError`` naming one that does."""
+    if require_unique:
+        check_unique_keys(right, right_key)
     if right_rows is not None and right_rows <= max_broadcast_rows:
         keyed_left = left.withColumn("_jk", left_key)
         keyed_right = right.withColumn("_rjk", right_key)
@@ -112,3 +117,10 @@ def lookup_join(
     if hot_keys is None:
         hot_keys = frequent_values(left, {"k": left_key})["k"]
     return skew_join(left, right, left_key, right_key, how, hot_keys=hot_keys, extra=extra)
+
+
+def check_unique_keys(df: DataFrame, key: Column) -> None:
+    """Raise ``ValueError`` if a non-NULL ``key`` value occurs on more than one row."""
+    repeated = df.select(key.alias("_uk")).filter(F.col("_uk").isNotNull()).groupBy("_uk").count().filter("count > 1").limit(1).collect()
+    if repeated:
+        raise ValueError(f"lookup key {repeated[0]['_uk']!r} occurs on {repeated[0]['count']} rows")

@@ -29,25 +29,26 @@ def _conform(df: DataFrame, relation: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in GOLD[relation].fields])
 
 
-def join_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+def join_demographics(customers: DataFrame, demographics: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Customers with ERP birth date and gender (``_d_bdate``, ``_d_gen``), matched on the
-    customer number ignoring case and trailing spaces; a repeated ERP id multiplies."""
+    customer number ignoring trailing spaces (and case, unless ``case_sensitive``); a
+    repeated ERP id multiplies."""
     demo = demographics.select(F.col("cid").alias("_d_cid"), F.col("bdate").alias("_d_bdate"), F.col("gen").alias("_d_gen"))
-    return skew_join(customers, demo, match_key("cst_key"), match_key("_d_cid"), "left").drop("_d_cid")
+    return skew_join(customers, demo, match_key("cst_key", case_sensitive), match_key("_d_cid", case_sensitive), "left").drop("_d_cid")
 
 
-def join_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
+def join_location(customers: DataFrame, locations: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Customers with the ERP country (``_l_cntry``); no match gives NULL, not Unknown."""
     loc = locations.select(F.col("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry"))
-    return skew_join(customers, loc, match_key("cst_key"), match_key("_l_cid"), "left").drop("_l_cid")
+    return skew_join(customers, loc, match_key("cst_key", case_sensitive), match_key("_l_cid", case_sensitive), "left").drop("_l_cid")
 
 
-def join_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+def join_category(products: DataFrame, categories: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Product versions with ERP category, subcategory and maintenance."""
     cats = categories.select(
         F.col("id").alias("_c_id"), F.col("cat").alias("_c_cat"), F.col("subcat").alias("_c_subcat"), F.col("maintenance").alias("_c_maint")
     )
-    return skew_join(products, cats, match_key("cat_id"), match_key("_c_id"), "left").drop("_c_id")
+    return skew_join(products, cats, match_key("cat_id", case_sensitive), match_key("_c_id", case_sensitive), "left").drop("_c_id")
 
 
 def build_dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -57,11 +58,13 @@ def build_dim_customer(customers: DataFrame, demographics: DataFrame, locations:
     return dim_customer_and_rows(customers, demographics, locations)[0]
 
 
-def dim_customer_and_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> tuple[DataFrame, int]:
+def dim_customer_and_rows(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, case_sensitive: bool = False
+) -> tuple[DataFrame, int]:
     """The customer dimension and its exact row count.  Its rows are materialised once
     before numbering, so the count, the numbering and every later lookup read the
     same checkpointed rows."""
-    joined = join_location(join_demographics(customers, demographics), locations)
+    joined = join_location(join_demographics(customers, demographics, case_sensitive), locations, case_sensitive)
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -84,9 +87,9 @@ def build_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     return dim_product_and_rows(products, categories)[0]
 
 
-def dim_product_and_rows(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+def dim_product_and_rows(products: DataFrame, categories: DataFrame, case_sensitive: bool = False) -> tuple[DataFrame, int]:
     """The product dimension and its exact row count (rows materialised once)."""
-    joined = join_category(current_versions(products, "prd_end_dt"), categories)
+    joined = join_category(current_versions(products, "prd_end_dt"), categories, case_sensitive)
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -104,23 +107,51 @@ def dim_product_and_rows(products: DataFrame, categories: DataFrame) -> tuple[Da
     return _conform(assign_surrogate_key(rows, ["product_start_date", "product_id"], "product_key", rows=n), "dim_product"), n
 
 
-def lookup_product_key(sales: DataFrame, dim_product: DataFrame, rows: int | None = None, hot_keys=None) -> DataFrame:
+def lookup_product_key(
+    sales: DataFrame,
+    dim_product: DataFrame,
+    rows: int | None = None,
+    hot_keys=None,
+    case_sensitive: bool = False,
+    require_unique: bool = False,
+) -> DataFrame:
     """Order lines with the key of every current product version whose number equals the
-    line's product (case and trailing spaces ignored), whatever the order date."""
+    line's product (trailing spaces and, unless ``case_sensitive``, case ignored),
+    whatever the order date.  ``require_unique`` refuses product numbers held by
+    several current versions instead of multiplying lines."""
     prod = dim_product.select(F.col("product_number").alias("_p_number"), "product_key")
-    out = lookup_join(sales, prod, match_key("sls_prd_key"), match_key("_p_number"), "left", right_rows=rows, hot_keys=hot_keys)
+    out = lookup_join(
+        sales,
+        prod,
+        match_key("sls_prd_key", case_sensitive),
+        match_key("_p_number", case_sensitive),
+        "left",
+        right_rows=rows,
+        hot_keys=hot_keys,
+        require_unique=require_unique,
+    )
     return out.drop("_p_number")
 
 
-def lookup_customer_key(sales: DataFrame, dim_customer: DataFrame, rows: int | None = None, hot_keys=None) -> DataFrame:
+def lookup_customer_key(
+    sales: DataFrame, dim_customer: DataFrame, rows: int | None = None, hot_keys=None, require_unique: bool = False
+) -> DataFrame:
     """Order lines with the surrogate key of their customer id."""
     cust = dim_customer.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    out = lookup_join(sales, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", right_rows=rows, hot_keys=hot_keys)
+    out = lookup_join(
+        sales, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", right_rows=rows, hot_keys=hot_keys, require_unique=require_unique
+    )
     return out.drop("_c_id")
 
 
 def build_fact_sale(
-    sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, product_rows: int | None = None, customer_rows: int | None = None
+    sales: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    product_rows: int | None = None,
+    customer_rows: int | None = None,
+    case_sensitive: bool = False,
+    require_unique: bool = False,
 ) -> DataFrame:
     """Cleaned order lines with the current product's key and the customer's key.
 
@@ -133,8 +164,8 @@ def build_fact_sale(
     }
     sketch = {k: e for k, e in {"product": match_key("sls_prd_key"), "customer": F.col("sls_cust_id")}.items() if not small[k]}
     hot = frequent_values(sales, sketch) if sketch else {}
-    joined = lookup_product_key(sales, dim_product, product_rows, hot.get("product", []))
-    joined = lookup_customer_key(joined, dim_customer, customer_rows, hot.get("customer", []))
+    joined = lookup_product_key(sales, dim_product, product_rows, hot.get("product", []), case_sensitive, require_unique)
+    joined = lookup_customer_key(joined, dim_customer, customer_rows, hot.get("customer", []), require_unique)
     rows = joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -165,12 +196,14 @@ class Star:
         return {"dim_customer": self.dim_customer, "dim_product": self.dim_product, "fact_sale": self.fact_sale}
 
 
-def build_star(silver: dict[str, DataFrame], as_of=None) -> Star:
-    """The three star relations from the six cleaned tables."""
+def build_star(silver: dict[str, DataFrame], as_of=None, case_sensitive: bool = False, require_unique: bool = False) -> Star:
+    """The three star relations from the six cleaned tables.  Text keys match ignoring
+    trailing spaces and case (``case_sensitive`` keeps case); ``require_unique`` makes
+    the fact's lookups fail on repeated keys instead of multiplying lines."""
     as_of = resolve_as_of(as_of)
-    dim_c, c_rows = dim_customer_and_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    dim_p, p_rows = dim_product_and_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = build_fact_sale(silver["crm_sales_details"], dim_p, dim_c, p_rows, c_rows)
+    dim_c, c_rows = dim_customer_and_rows(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], case_sensitive)
+    dim_p, p_rows = dim_product_and_rows(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], case_sensitive)
+    fact = build_fact_sale(silver["crm_sales_details"], dim_p, dim_c, p_rows, c_rows, case_sensitive, require_unique)
     return Star(as_of, silver, dim_c, dim_p, fact, c_rows, p_rows)
 
 

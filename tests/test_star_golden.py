@@ -128,3 +128,16 @@ def test_rerun_gives_same_rows(spark):
     first = build_star(clean_all(raw, AS_OF), AS_OF).fact_sale.collect()
     again = build_star(clean_all(raw, AS_OF), AS_OF).fact_sale.collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
+
+
+def test_case_sensitive_keys_and_unique_lookups(spark):
+    import pytest
+
+    raw = _raw(spark, customers=CUSTOMERS, demo=DEMO, loc=LOC, products=PRODUCTS, cats=CATS, sales=SALES)
+    exact = build_star(clean_all(raw, AS_OF), AS_OF, case_sensitive=True)
+    # 'cu-02 ' differs from 'CU02' in case, so customer 2 finds no location.
+    countries = {r["customer_id"]: r["country"] for r in exact.dim_customer.collect()}
+    assert countries[2] is None and countries[1] == "Germany"
+    # Product P-2 has two current versions; a unique lookup refuses to multiply lines.
+    with pytest.raises(ValueError, match="P-2"):
+        build_star(clean_all(raw, AS_OF), AS_OF, require_unique=True)
