@@ -129,9 +129,9 @@ def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None,
     for name in RAW_TABLES:
         def bronze(name=name):
             # Built inside the step: planning may already read data (hot-key sketches).
-            path = warehouse.write("bronze", name, read_feed(landing, name), run_id)
+            path, rows = warehouse.write_counted("bronze", name, read_feed(landing, name), run_id)
             warehouse.commit("bronze", {name: path}, run_id)
-            return warehouse.read("bronze", name).count()
+            return rows
 
         _step(log, "bronze", name, bronze)
 
@@ -143,9 +143,9 @@ def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None,
         def silver(name=name):
             raw = warehouse.read("bronze", name, schema=RAW[name])
             cleaned = _conform(CLEANERS[name](raw, as_of), SILVER[name])
-            path = warehouse.write("silver", name, cleaned, run_id)
+            path, rows = warehouse.write_counted("silver", name, cleaned, run_id)
             warehouse.commit("silver", {name: path}, run_id)
-            return warehouse.read("silver", name).count()
+            return rows
 
         _step(log, "silver", name, silver)
 
@@ -154,11 +154,11 @@ def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None,
         started = _now()
         try:
             star = build_star(silver_tables, as_of)
-            paths = {n: warehouse.write("gold", n, df, run_id) for n, df in star.relations().items()}
-            warehouse.commit("gold", paths, run_id)
+            written = {n: warehouse.write_counted("gold", n, df, run_id) for n, df in star.relations().items()}
+            warehouse.commit("gold", {n: w[0] for n, w in written.items()}, run_id)
             warehouse.publish_views("gold", list(STAR_RELATIONS))
             for n in STAR_RELATIONS:
-                log.add("gold", n, "succeeded", warehouse.read("gold", n).count(), started, _now())
+                log.add("gold", n, "succeeded", written[n][1], started, _now())
         except Exception as exc:  # the three relations are published together or not at all
             for n in STAR_RELATIONS:
                 log.add("gold", n, "failed", None, started, _now(), _error_code(exc), str(exc)[:2000])

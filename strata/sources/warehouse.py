@@ -6,6 +6,9 @@ table of a step is written does the step *commit*: one small manifest file lists
 the new folders.  Readers take, per table, the folder of the latest commit, so a
 step that fails half-way leaves the previous tables in place, and tables
 committed together (the star's dimensions and fact) are always read together.
+
+A ``Warehouse`` object reads the manifest once and then adds its own commits to
+that copy; call :meth:`refresh` to see commits made by other writers since.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +40,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifest_rows: list[tuple] | None = None
+
+    def refresh(self) -> None:
+        """Forget the manifest copy; the next read sees every writer's commits."""
+        self._manifest_rows = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -52,12 +60,20 @@ class Warehouse:
 
     def write(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> str:
         """Write one table version (not yet visible to readers)."""
+        return self.write_counted(layer, table, df, run_id, partition_by)[0]
+
+    def write_counted(
+        self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None
+    ) -> tuple[str, int]:
+        """Write one table version and return its folder and row count, counted while
+        writing (an observation), so no second pass reads the rows back."""
         path = self.folder(layer, table, run_id)
-        writer = df.write.mode("errorifexists")
+        seen = Observation(f"rows_{layer}_{table}_{run_id}".replace("-", "_").replace("/", "_"))
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path
+        return path, int(seen.get["rows"])
 
     def commit(self, layer: str, paths: dict[str, str], run_id: str, op: str = "replace") -> None:
         """Make table versions visible, all in one manifest file.  ``op`` is
@@ -66,6 +82,8 @@ class Warehouse:
         now = datetime.now(timezone.utc)
         rows = [(layer, t, p, run_id, now, op) for t, p in paths.items()]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest)
+        if self._manifest_rows is not None:
+            self._manifest_rows.extend(rows)
 
     def append(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
         """Add rows to a table as a new committed part; earlier parts are untouched."""
@@ -81,23 +99,27 @@ class Warehouse:
         self.commit(layer, paths, run_id)
         return paths
 
-    def _entries(self, layer: str) -> list:
-        try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
-        except AnalysisException:
-            return []
-        # The manifest holds one small row per commit.
-        return m.filter(F.col("layer") == layer).select("table_name", "path", "committed_at", "run_id", "op").collect()
+    def _entries(self, layer: str) -> list[tuple]:
+        if self._manifest_rows is None:
+            try:
+                m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
+                # The manifest holds one small row per commit.
+                self._manifest_rows = [tuple(r) for r in m.collect()]
+            except AnalysisException:
+                self._manifest_rows = []
+        return [r for r in self._manifest_rows if r[0] == layer]
 
     def parts(self, layer: str) -> dict[str, list[str]]:
         """Committed folders of every table of a layer: the latest replacement and every
         append committed after it."""
         out: dict[str, list[str]] = {}
-        for e in sorted(self._entries(layer), key=lambda e: (e["committed_at"], e["run_id"])):
-            if (e["op"] or "replace") == "replace":
-                out[e["table_name"]] = [e["path"]]
+        # Commit times read back are naive local times, local ones are aware: compare
+        # them as instants.
+        for _, table, path, run_id, committed_at, op in sorted(self._entries(layer), key=lambda e: (e[4].timestamp(), e[3])):
+            if (op or "replace") == "replace":
+                out[table] = [path]
             else:
-                out.setdefault(e["table_name"], []).append(e["path"])
+                out.setdefault(table, []).append(path)
         return out
 
     def current(self, layer: str) -> dict[str, str]:
