@@ -117,13 +117,18 @@ def typed_columns(feed: str) -> list[Column]:
     return [typed_value(F.col(f"_v{i + 1}"), s).cast(s.spark_type).alias(s.name) for i, s in enumerate(feed_fields(feed))]
 
 
-def earliest_deliveries(landing: DataFrame) -> DataFrame:
+def hot_files(landing: DataFrame) -> list:
+    """File names holding a large share of the landing lines (one sketch pass)."""
+    return frequent_values(landing, {"f": F.col("file_name")})["f"]
+
+
+def earliest_deliveries(landing: DataFrame, hot: list | None = None) -> DataFrame:
     """Lines of the earliest delivery of each file name; later deliveries are repeats.
 
     The earliest time per file is an aggregation; lines are kept by a semi join on
     the file name and time, with hot file names salted."""
     first = landing.groupBy(F.col("file_name").alias("_f_name")).agg(F.min("arrived_at").alias("_f_at"))
-    hot = frequent_values(landing, {"f": F.col("file_name")})["f"]
+    hot = hot_files(landing) if hot is None else hot
     return skew_join(
         landing, first, F.col("file_name"), F.col("_f_name"), "left_semi", hot_keys=hot, extra=F.col("arrived_at") == F.col("_f_at")
     )
@@ -145,23 +150,26 @@ def delivery_audit(landing: DataFrame) -> DataFrame:
     return per.select("feed", "file_name", "arrived_at", "data_lines", "bad_lines", status.alias("status"))
 
 
-def checked_lines(landing: DataFrame) -> DataFrame:
+def checked_lines(landing: DataFrame, feed: str | None = None) -> DataFrame:
     """Every line of the earliest delivery of each file name, split into fields, with
     its failure ``reason`` and ``field`` (NULL for good lines and headers) and its
-    delivery's ``status``: 'loaded', or 'failed' over ten bad lines.
+    delivery's ``status``: 'loaded', or 'failed' over ten bad lines.  With ``feed``,
+    only that feed's lines are read and only its rule is evaluated.
 
     Each delivery's bad-line count is an aggregation (combined on the map side); lines
     get their delivery's status through a join on the delivery, with hot file names
     salted.  Callers that derive several outputs materialise this once."""
-    lines = with_fields(earliest_deliveries(landing))
-    reason, position = any_feed_failure(F.col("feed"))
+    if feed is not None:
+        landing = landing.filter(F.col("feed") == feed)
+    hot = hot_files(landing)
+    lines = with_fields(earliest_deliveries(landing, hot))
+    reason, position = failure(feed) if feed is not None else any_feed_failure(F.col("feed"))
     data = F.col("line_no") > 1
     lines = lines.select("*", F.when(data, reason).alias("reason"), F.when(data, position).alias("field"))
     per = lines.groupBy(F.col("file_name").alias("_d_name"), F.col("arrived_at").alias("_d_at")).agg(
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("_bad")
     )
     per = per.select("_d_name", "_d_at", F.when(F.col("_bad") > MAX_BAD_LINES, "failed").otherwise("loaded").alias("status"))
-    hot = frequent_values(lines, {"f": F.col("file_name")})["f"]
     joined = skew_join(lines, per, F.col("file_name"), F.col("_d_name"), "inner", hot_keys=hot, extra=F.col("arrived_at") == F.col("_d_at"))
     return joined.drop("_d_name", "_d_at")
 
@@ -186,7 +194,7 @@ def read_feed_with_arrival(landing: DataFrame, feed: str) -> DataFrame:
     """Typed raw rows of one feed: accepted data lines of its loaded files, fields bound
     by position, with the source ``file_name``, ``line_no`` and the delivery's
     ``arrived_at``.  Repeated lines stay."""
-    return accepted_rows(checked_lines(landing.filter(F.col("feed") == feed)), feed)
+    return accepted_rows(checked_lines(landing, feed), feed)
 
 
 def read_feed(landing: DataFrame, feed: str) -> DataFrame:
