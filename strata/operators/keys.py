@@ -122,16 +122,20 @@ def global_rank(
     *,
     descending: bool = False,
     total: str | None = None,
+    rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """SQL ``rank()`` of ``value`` over the whole table (1 plus the number of rows with a
     strictly smaller value, or larger when ``descending``), computed per ordered bucket
     plus the bucket's offset, so no task holds the whole table.  NULL ranks first.
-    With ``total``, the table's row count is added as that column."""
+    With ``total``, the table's row count is added as that column.  Pass ``rows`` when
+    ``df`` is already materialised and counted, to skip doing it again."""
     sort_col = "_rank_value"
-    staged = materialize(df.withColumn(sort_col, -F.col(value) if descending else F.col(value)))
-    rows = staged.count()
+    staged = df.withColumn(sort_col, -F.col(value) if descending else F.col(value))
+    if rows is None:
+        staged = materialize(staged)
+        rows = staged.count()
     buckets = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
     cuts = cut_points(staged, [sort_col], buckets, rows)
     staged = staged.withColumn("_rank_bucket", bucket_of([sort_col], cuts))

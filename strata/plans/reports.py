@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import completed_years, month_start, months_between_starts
 from strata.functions.text import match_key
 from strata.operators.joins import frequent_values, lookup_join, skew_join
-from strata.operators.keys import global_rank
+from strata.operators.keys import global_rank, materialize
 from strata.plans.gold import STAR_SQL, Star, star_from_raw
 from strata.plans.silver import CLEANED_TABLES_SQL, clean_all
 from strata.session import resolve_as_of
@@ -95,9 +95,11 @@ def rfm_scores(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
         F.countDistinct("sls_ord_num").cast("long").alias("frequency"),
         F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("monetary"),
     )
-    per = global_rank(per, "recency_days", "_r_rank", descending=True, total="_n")
-    per = global_rank(per, "frequency", "_f_rank")
-    per = global_rank(per, "monetary", "_m_rank")
+    per = materialize(per)
+    n = per.count()
+    per = global_rank(per, "recency_days", "_r_rank", descending=True, total="_n", rows=n)
+    per = global_rank(per, "frequency", "_f_rank", rows=n)
+    per = global_rank(per, "monetary", "_m_rank", rows=n)
 
     def score(rank_col: str) -> F.Column:
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col("_n"))).cast("int")
