@@ -24,7 +24,7 @@ from strata.functions.codes import (
 from strata.functions.dates import has_date_shape, is_not_calendar
 from strata.functions.text import match_key, strip_prefix
 from strata.operators.history import current_versions
-from strata.operators.joins import frequent_values, skew_join
+from strata.operators.joins import frequent_values, lookup_join, skew_join
 from strata.plans.gold import STAR_SQL, build_star
 from strata.plans.silver import CLEANED_TABLES_SQL, clean_all, clean_products, clean_sales, product_version_end
 from strata.schemas import RAW, RAW_TABLES
@@ -466,8 +466,9 @@ def _lookup_stats(name: str, left: DataFrame, left_key: Column, right: DataFrame
     """left_rows, matched, unmatched and output_rows of ``left`` LEFT JOIN ``right``,
     computed from the right side's key counts so that no row is multiplied."""
     counts = right.select(right_key.alias("_mk")).filter(F.col("_mk").isNotNull()).groupBy("_mk").agg(F.count(F.lit(1)).alias("_m"))
-    hot = frequent_values(left, {"k": left_key})["k"]
-    j = skew_join(left.select(left_key.alias("_lk")), counts, F.col("_lk"), F.col("_mk"), "left", hot_keys=hot)
+    # One row per distinct lookup key: counted first, so a small side is broadcast and
+    # the left side is not shuffled; a large one falls back to the salted shuffle join.
+    j = lookup_join(left.select(left_key.alias("_lk")), counts, F.col("_lk"), F.col("_mk"), "left", right_rows=counts.count())
     return j.agg(
         F.lit(name).alias("join_name"),
         F.count(F.lit(1)).cast("long").alias("left_rows"),
