@@ -269,7 +269,7 @@ FROM erp_cust_az12 WHERE bdate > (SELECT run_day FROM run)
 def _has_key(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column, flag: str) -> DataFrame:
     """Left rows with a boolean ``flag``: whether any right row has an equal key."""
     keys = right.select(right_key.alias("_hk")).filter(F.col("_hk").isNotNull()).distinct().withColumn(flag, F.lit(True))
-    joined = skew_join(left, keys, left_key, F.col("_hk"), "left")
+    joined = lookup_join(left, keys, left_key, F.col("_hk"), "left", right_rows=keys.count())
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_hk")
 
 
