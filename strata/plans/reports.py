@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import completed_years, month_start, months_between_starts
 from strata.functions.text import match_key
-from strata.operators.joins import frequent_values, lookup_join, skew_join
+from strata.operators.joins import lookup_join, skew_join
 from strata.operators.keys import global_rank, materialize
 from strata.plans.gold import STAR_SQL, Star, star_from_raw
 from strata.plans.silver import CLEANED_TABLES_SQL, clean_all
@@ -37,11 +37,12 @@ def _count(name: str) -> F.Column:
 
 def customer_purchases(silver: dict[str, DataFrame]) -> DataFrame:
     """Cleaned order lines whose customer id is a cleaned customer and whose order date
-    is known.  Repeated lines stay.  Hot customers are salted in the semi join."""
+    is known.  Repeated lines stay.  The cleaned customers (one row per id) are counted
+    first: a small set is broadcast, so the lines are not shuffled; a large one is
+    joined with hot customers salted."""
     lines = silver["crm_sales_details"].filter(F.col("sls_order_dt").isNotNull())
     ids = silver["crm_cust_info"].select(F.col("cst_id").alias("_cst_id"))
-    hot = frequent_values(lines, {"customer": F.col("sls_cust_id")})["customer"]
-    return skew_join(lines, ids, F.col("sls_cust_id"), F.col("_cst_id"), "left_semi", hot_keys=hot).withColumnRenamed(
+    return lookup_join(lines, ids, F.col("sls_cust_id"), F.col("_cst_id"), "left_semi", right_rows=ids.count()).withColumnRenamed(
         "sls_cust_id", "cst_id"
     )
 
