@@ -1,12 +1,11 @@
-"""Connected components of a membership graph, by iterative min-label propagation.
-
-Links are given as (node, group) memberships: every node of a group is linked
-to every other, without those pairs ever being built.  Each round sends the
-smallest label of each group to its nodes and keeps each node's smallest label;
-after the last round every node carries the smallest node id of its component.
-Rounds are joins and aggregations that combine on the map side; groups holding
-many nodes are salted.  Labels are checkpointed each round to the cluster's
-checkpoint folder, so lineage stays short and a lost executor costs one round.
+"""Connected components of a graph of links, without holding a component in one task.
+
+Each round points nodes at the smallest node of their neighbourhood, first the larger
+neighbours and then the smaller ones, until every component is a star around its
+smallest node.  The number of rounds grows with the logarithm of the longest chain,
+and the loop ends when a round changes nothing.  Rounds are joins and map-side
+combined minima; the links are checkpointed each round to the cluster's checkpoint
+folder, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -14,33 +13,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import frequent_values, skew_join
 from strata.session import shared_dir
 
-MAX_ROUNDS = 200
-
-
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node of ``memberships``; ``component`` is the
-    smallest node of the node's connected component."""
-    shared_dir(memberships.sparkSession)  # makes sure a checkpoint folder is set
-    links = memberships.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct().checkpoint()
-    hot_groups = frequent_values(links, {"g": F.col("_g")})["g"]
-    labels = links.select("_n").distinct().withColumn("_label", F.col("_n")).checkpoint()
-    for _ in range(max_rounds):
-        with_label = links.join(labels, "_n")
-        group_min = with_label.groupBy("_g").agg(F.min("_label").alias("_gl")).withColumnRenamed("_g", "_gk")
-        offered = skew_join(links, group_min, F.col("_g"), F.col("_gk"), "inner", hot_keys=hot_groups)
-        best = offered.groupBy("_n").agg(F.min("_gl").alias("_offer"))
-        updated = (
-            labels.join(best, "_n", "left")
-            .select("_n", F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_new"), "_label")
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest of ``a`` and all its ``b`` values, to each link."""
+    smallest = links.groupBy(F.col("a").alias("n")).agg(F.least(F.min("b"), F.min("a")).alias("m"))
+    return links.join(smallest, F.col("a") == F.col("n")).select("a", "b", "m")
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node of ``links``; ``component`` is the smallest node that
+    can be reached from it.  Links with a NULL end are ignored; a node linked only to
+    itself is its own component."""
+    shared_dir(links.sparkSession)  # makes sure a checkpoint folder is set
+    ends = links.select(F.col(a).alias("x"), F.col(b).alias("y")).filter("x IS NOT NULL AND y IS NOT NULL")
+    current = ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().checkpoint()
+    single = current.filter("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    current = current.filter("a > b")
+    state = None
+    while True:
+        seen = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if seen == state:
+            break
+        state = seen
+        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _with_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        smaller = _with_smallest(larger)
+        current = (
+            smaller.filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .unionByName(smaller.select("a", F.col("m").alias("b")))
+            .distinct()
             .checkpoint()
         )
-        changed = updated.filter(F.col("_new") != F.col("_label")).limit(1).count()
-        labels = updated.select("_n", F.col("_new").alias("_label")).checkpoint()
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+    stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    linked = stars.unionByName(roots)
+    return linked.unionByName(single.join(linked, "node", "left_anti"))
+
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """(node, component) for every node of ``memberships``, rows that each put a node in a
+    group: nodes of one group are connected.  ``component`` is the smallest node of the
+    node's component.  Each node is linked to its group's smallest, never to all."""
+    rows = memberships.select(F.col(node).alias("x"), F.col(group).alias("g")).filter("x IS NOT NULL").distinct()
+    hubs = rows.filter("g IS NOT NULL").groupBy("g").agg(F.min("x").alias("y"))
+    links = rows.join(hubs, "g", "left").select("x", F.coalesce("y", "x").alias("y"))
+    found = linked_components(links, "x", "y")
+    return found.select(F.col("node").alias(node), "component")
