@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 from strata.functions.text import ColumnOrName, _col
 
 
+def line_worth(quantity: ColumnOrName, price: ColumnOrName) -> Column:
+    """quantity x |price| as ``long``, which holds the product of any two integers."""
+    return _col(quantity).cast("long") * F.abs(_col(price).cast("long"))
+
+
 def repaired_amount(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:
     """Amount replaced by quantity x |price| when it is NULL, not positive, or differs
     from that product.  A comparison with NULL is not true, so a NULL price or
-    quantity keeps a positive amount."""
-    a, q, p = _col(amount), _col(quantity), _col(price)
-    expected = q * F.abs(p)
-    return F.when(a.isNull() | (a <= 0) | (a != expected), expected).otherwise(a)
+    quantity keeps a positive amount.  A product beyond the range of an integer column
+    cannot be stored and becomes NULL."""
+    a = _col(amount)
+    expected = line_worth(quantity, price)
+    return F.when(a.isNull() | (a <= 0) | (a != expected), expected.try_cast("int")).otherwise(a)
 
 
 def truncated_quotient(a: ColumnOrName, q: ColumnOrName) -> Column:

@@ -1,10 +1,9 @@
-"""Gap-free surrogate keys computed without sending a whole table to one task.
+"""Gap-free surrogate keys and global ranks computed without sending a whole table to one task.
 
-``row_number()`` over a window with no partition puts every row on a single
-task.  Here rows are first cut into ordered buckets (by sampled cut points of
-the sort key), each bucket is numbered on its own, and each bucket's offset is
-the row count of all earlier buckets.  The result equals the global row number
-whatever the cut points are; they only decide how evenly the work is spread.
+``row_number()`` over a window with no partition puts every row on a single task.  Here
+rows are range-partitioned by their full sort key, each range is numbered on its own, and
+each range's offset is the row count of all earlier ranges.  The result equals the
+global row number wherever the ranges are cut.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import BROADCAST_ROWS
 from strata.session import shared_dir
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 64
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -29,50 +27,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _sort_key(row: Sequence) -> tuple:
-    # Ascending with NULL first, comparable across NULLs.
-    return tuple((0,) if v is None else (1, v) for v in row)
-
-
-def cut_points(df: DataFrame, order_by: Sequence[str], buckets: int, rows: int) -> list[tuple]:
-    """Up to ``buckets - 1`` ordered, distinct cut tuples of ``order_by`` taken from a
-    sample of about ``SAMPLE_PER_BUCKET`` rows per bucket."""
-    if buckets <= 1 or rows == 0:
-        return []
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / rows)
-    sample = sorted((tuple(r) for r in df.select(*order_by).sample(False, fraction, seed=7).collect()), key=_sort_key)
-    if not sample:
-        return []
-    cuts: list[tuple] = []
-    for i in range(1, buckets):
-        cut = sample[min(len(sample) - 1, i * len(sample) // buckets)]
-        if not cuts or _sort_key(cut) > _sort_key(cuts[-1]):
-            cuts.append(cut)
-    return cuts
-
-
-def _greater(cols: Sequence[str], cut: tuple) -> Column:
-    """Row tuple strictly greater than ``cut``, ascending order with NULL first."""
-    expr = None
-    for name, v in reversed(list(zip(cols, cut))):
-        c = F.col(name)
-        gt = c.isNotNull() if v is None else (c.isNotNull() & (c > F.lit(v)))
-        eq = c.isNull() if v is None else (c.isNotNull() & (c == F.lit(v)))
-        expr = gt if expr is None else (gt | (eq & expr))
-    return expr
-
-
-def bucket_of(order_by: Sequence[str], cuts: Sequence[tuple]) -> Column:
-    """Number of cut tuples below the row (binary search), so equal rows share a bucket
-    and buckets follow the sort order."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_greater(order_by, cuts[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(cuts))
+def _running_total(df: DataFrame, order: Sequence[Column], amount: Column, name: str, rows: int, rows_per_bucket: int) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows up to and including each one, in ``order``."""
+    buckets = max(1, math.ceil(rows / rows_per_bucket))
+    if buckets == 1:
+        staged = df.withColumn("_range", F.lit(0))
+    else:
+        # Written once, so that the ranges stay as they are for the counts and the numbering.
+        staged = materialize(df.repartitionByRange(buckets, *order).withColumn("_range", F.spark_partition_id()))
+    # One row per range, each of which stands for ``rows_per_bucket`` rows.
+    sizes = staged.groupBy("_range").agg(F.sum(amount).alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = (F.col("_offset") + F.sum(amount).over(within)).cast("long")
+    return staged.join(F.broadcast(offsets), "_range").withColumn(name, total).drop("_range", "_offset")
 
 
 def assign_surrogate_key(
@@ -83,36 +52,20 @@ def assign_surrogate_key(
     start: int = 1,
     rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Number rows ``start``, ``start + 1``, ... without gaps in ``order_by`` order
     (ascending, NULL first).  Rows equal in ``order_by`` are ordered by the remaining
     columns, so the numbering is repeatable.  The key is a ``long`` column ``name``.
 
     Unless the caller passes the row count of an already materialised ``df``, the
-    input is checkpointed once to the shared checkpoint folder: counting, sampling
-    and numbering then read the same rows instead of recomputing the input three
-    times.
+    input is checkpointed once to the shared checkpoint folder.
     """
     if rows is None:
         df = materialize(df)
         rows = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
-    cuts = cut_points(df, order_by, buckets, rows)
-    tiebreak = [c for c in df.columns if c not in order_by]
-    staged = df.withColumn("_key_bucket", bucket_of(order_by, cuts))
-    # One row per bucket: at most ``max_buckets`` rows, so the running sum and the
-    # broadcast below are bounded whatever the size of ``df``.
-    sizes = staged.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_key_rows"))
-    running = Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_key_bucket", F.coalesce(F.sum("_key_rows").over(running), F.lit(0)).cast("long").alias("_key_offset")
-    )
-    within = Window.partitionBy("_key_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in [*order_by, *tiebreak]])
-    numbered = staged.join(F.broadcast(offsets), "_key_bucket").withColumn(
-        name, (F.lit(start - 1) + F.col("_key_offset") + F.row_number().over(within)).cast("long")
-    )
-    return numbered.drop("_key_bucket", "_key_offset")
+    order = [F.col(c).asc_nulls_first() for c in [*order_by, *[c for c in df.columns if c not in order_by]]]
+    numbered = _running_total(df, order, F.lit(1), name, rows, rows_per_bucket)
+    return numbered.withColumn(name, F.col(name) + F.lit(start - 1).cast("long"))
 
 
 def global_rank(
@@ -122,34 +75,20 @@ def global_rank(
     *,
     descending: bool = False,
     total: str | None = None,
-    rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """SQL ``rank()`` of ``value`` over the whole table (1 plus the number of rows with a
-    strictly smaller value, or larger when ``descending``), computed per ordered bucket
-    plus the bucket's offset, so no task holds the whole table.  NULL ranks first.
-    With ``total``, the table's row count is added as that column.  Pass ``rows`` when
-    ``df`` is already materialised and counted, to skip doing it again."""
-    sort_col = "_rank_value"
-    staged = df.withColumn(sort_col, -F.col(value) if descending else F.col(value))
-    if rows is None:
-        staged = materialize(staged)
-        rows = staged.count()
-    buckets = min(max_buckets, max(1, math.ceil(rows / rows_per_bucket)))
-    cuts = cut_points(staged, [sort_col], buckets, rows)
-    staged = staged.withColumn("_rank_bucket", bucket_of([sort_col], cuts))
-    sizes = staged.groupBy("_rank_bucket").agg(F.count(F.lit(1)).alias("_rank_rows"))
-    running = Window.orderBy("_rank_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_rank_bucket",
-        F.coalesce(F.sum("_rank_rows").over(running), F.lit(0)).cast("long").alias("_rank_offset"),
-        F.sum("_rank_rows").over(Window.partitionBy()).cast("long").alias("_rank_total"),
-    )
-    within = Window.partitionBy("_rank_bucket").orderBy(F.col(sort_col).asc_nulls_first())
-    ranked = staged.join(F.broadcast(offsets), "_rank_bucket").withColumn(
-        name, (F.col("_rank_offset") + F.rank().over(within)).cast("long")
-    )
-    if total:
-        ranked = ranked.withColumnRenamed("_rank_total", total)
-    return ranked.drop("_rank_bucket", "_rank_offset", "_rank_total", sort_col)
+    strictly smaller value, or larger when ``descending``).  NULL ranks first.  With
+    ``total``, the table's row count is added as that column.
+
+    Rows are counted per distinct value, the counts are summed up in order, and each row
+    looks its value up, so a value held by most rows costs no more than any other."""
+    counts = materialize(df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows")))
+    known = counts.agg(F.count(F.lit(1)).alias("values"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows")).first()
+    order = F.col("_value").desc_nulls_first() if descending else F.col("_value").asc_nulls_first()
+    summed = _running_total(counts, [order], F.col("_rows"), "_upto", known["values"], rows_per_bucket)
+    ranks = summed.select("_value", (F.col("_upto") - F.col("_rows") + 1).cast("long").alias(name))
+    if known["values"] <= BROADCAST_ROWS:
+        ranks = F.broadcast(ranks)
+    ranked = df.join(ranks, F.col(value).eqNullSafe(F.col("_value")), "left").drop("_value")
+    return ranked.withColumn(total, F.lit(known["rows"]).cast("long")) if total else ranked

@@ -14,11 +14,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.keys import materialize
 from strata.plans.gold import build_star
+from strata.plans.quality import check_sales_dates
 from strata.plans.silver import CLEANERS, clean_all
 from strata.schemas import RAW, RAW_TABLES, RUN_LOG, SILVER, STAR_RELATIONS
 from strata.session import new_run_id, resolve_as_of
-from strata.sources.landing import read_feed
+from strata.sources.landing import accepted_rows, checked_lines
 from strata.sources.tables import read_landing, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
@@ -30,9 +32,12 @@ def silver_from(raw: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
     return {name: _conform(df, SILVER[name]) for name, df in clean_all(raw, as_of).items()}
 
 
-def load_silver_into(warehouse: Warehouse, raw: dict[str, DataFrame], as_of=None) -> DataFrame:
+def load_silver_into(warehouse: Warehouse, raw: dict[str, DataFrame], as_of=None, strict: bool = False) -> DataFrame:
     """Replace the six cleaned tables from ``raw`` with one stamp, committed together,
-    and report row counts of the committed tables.  On failure nothing is replaced."""
+    and report row counts of the committed tables.  On failure nothing is replaced.  A
+    ``strict`` load fails on a sales date that is no calendar date; else it becomes NULL."""
+    if strict:
+        check_sales_dates(raw["crm_sales_details"])
     as_of = resolve_as_of(as_of)
     warehouse.replace("silver", silver_from(raw, as_of))
     return _row_counts(warehouse, "silver", RAW_TABLES, "table_name")
@@ -46,10 +51,10 @@ def _row_counts(warehouse: Warehouse, layer: str, names, label: str) -> DataFram
     return out
 
 
-def load_silver(spark: SparkSession, source_dir: str, as_of=None, warehouse: Warehouse | None = None) -> DataFrame:
+def load_silver(spark: SparkSession, source_dir: str, as_of=None, warehouse: Warehouse | None = None, strict: bool = False) -> DataFrame:
     """Refresh the six cleaned tables from the raw tables of ``source_dir``."""
     warehouse = warehouse or Warehouse.fresh(spark, "load_silver")
-    return load_silver_into(warehouse, read_raw_tables(spark, source_dir), as_of)
+    return load_silver_into(warehouse, read_raw_tables(spark, source_dir), as_of, strict)
 
 
 def publish_gold_into(warehouse: Warehouse, silver: dict[str, DataFrame], as_of=None) -> DataFrame:
@@ -58,6 +63,7 @@ def publish_gold_into(warehouse: Warehouse, silver: dict[str, DataFrame], as_of=
     star = build_star(silver, resolve_as_of(as_of))
     warehouse.replace("gold", star.relations())
     warehouse.publish_views("gold", list(STAR_RELATIONS))
+    warehouse.register_catalog(("gold",))
     return _row_counts(warehouse, "gold", STAR_RELATIONS, "relation")
 
 
@@ -110,7 +116,7 @@ def _step(log: RunLog, layer: str, table: str, work) -> bool:
     try:
         rows = work()
     except Exception as exc:  # logged per table, then the run fails as a whole
-        log.add(layer, table, "failed", None, started, _now(), _error_code(exc), str(exc)[:2000])
+        log.add(layer, table, "failed", None, started, _now(), _error_code(exc), str(exc))
         return False
     log.add(layer, table, "succeeded", rows, started, _now())
     return True
@@ -125,11 +131,18 @@ def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None,
     as_of = resolve_as_of(as_of)
     run_id = new_run_id()
     log = RunLog()
+    lines: list[DataFrame] = []
+
+    def checked() -> DataFrame:
+        # All feeds share one check of the landing lines.
+        if not lines:
+            lines.append(materialize(checked_lines(landing)))
+        return lines[0]
 
     for name in RAW_TABLES:
         def bronze(name=name):
             # Built inside the step: planning may already read data (hot-key sketches).
-            path, rows = warehouse.write_counted("bronze", name, read_feed(landing, name), run_id)
+            path, rows = warehouse.write_counted("bronze", name, accepted_rows(checked(), name).drop("arrived_at"), run_id)
             warehouse.commit("bronze", {name: path}, run_id)
             return rows
 
@@ -161,7 +174,7 @@ def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None,
                 log.add("gold", n, "succeeded", written[n][1], started, _now())
         except Exception as exc:  # the three relations are published together or not at all
             for n in STAR_RELATIONS:
-                log.add("gold", n, "failed", None, started, _now(), _error_code(exc), str(exc)[:2000])
+                log.add("gold", n, "failed", None, started, _now(), _error_code(exc), str(exc))
     else:
         for n in STAR_RELATIONS:
             log.add("gold", n, "skipped")

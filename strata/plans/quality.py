@@ -22,11 +22,12 @@ from strata.functions.codes import (
     decode_by_prefix,
 )
 from strata.functions.dates import has_date_shape, is_not_calendar
+from strata.functions.money import line_worth
 from strata.functions.text import match_key, strip_prefix
 from strata.operators.history import current_versions
 from strata.operators.joins import frequent_values, lookup_join, skew_join
 from strata.plans.gold import STAR_SQL, build_star
-from strata.plans.silver import CLEANED_TABLES_SQL, clean_all, clean_products, clean_sales, product_version_end
+from strata.plans.silver import CLEANED_TABLES_SQL, CODE_LABELS_SQL, clean_all, clean_products, clean_sales, product_version_end
 from strata.schemas import RAW, RAW_TABLES
 from strata.session import resolve_as_of
 from strata.sources.tables import read_raw, read_raw_tables
@@ -93,7 +94,7 @@ def dq_sales_amount_rules(spark: SparkSession, source_dir: str, as_of=None) -> D
     tests = {
         "amount_missing": a.isNull(),
         "amount_not_positive": a <= 0,
-        "amount_mismatch": a.isNotNull() & q.isNotNull() & p.isNotNull() & (a > 0) & (a != q * F.abs(p)),
+        "amount_mismatch": a.isNotNull() & q.isNotNull() & p.isNotNull() & (a > 0) & (a != line_worth(q, p)),
         "price_missing": p.isNull(),
         "price_negative": p < 0,
         "price_zero": p == 0,
@@ -111,7 +112,7 @@ c AS (
   SELECT count(*) AS total,
     count(*) FILTER (WHERE a IS NULL) AS amount_missing,
     count(*) FILTER (WHERE a <= 0) AS amount_not_positive,
-    count(*) FILTER (WHERE a IS NOT NULL AND q IS NOT NULL AND p IS NOT NULL AND a > 0 AND a != q * abs(p)) AS amount_mismatch,
+    count(*) FILTER (WHERE a IS NOT NULL AND q IS NOT NULL AND p IS NOT NULL AND a > 0 AND a != q::BIGINT * abs(p::BIGINT)) AS amount_mismatch,
     count(*) FILTER (WHERE p IS NULL) AS price_missing,
     count(*) FILTER (WHERE p < 0) AS price_negative,
     count(*) FILTER (WHERE p = 0) AS price_zero,
@@ -165,7 +166,11 @@ FROM v GROUP BY column_name
 def parse_sales_dates_strict(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Raw sales dates that pass the sign and length check but are no calendar date, one
     row per line and column.  A strict load stops when this is not empty."""
-    s = read_raw(spark, source_dir, "crm_sales_details")
+    return impossible_sales_dates(read_raw(spark, source_dir, "crm_sales_details"))
+
+
+def impossible_sales_dates(s: DataFrame) -> DataFrame:
+    """One row per raw order line and date column whose value has a date's shape but is none."""
     found = F.array(
         *[F.when(is_not_calendar(c), F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c in DATE_COLUMNS]
     )
@@ -175,9 +180,9 @@ def parse_sales_dates_strict(spark: SparkSession, source_dir: str, as_of=None) -
     )
 
 
-def strict_sales_date_check(spark: SparkSession, source_dir: str) -> None:
-    """Fail a strict load when any raw sales date is impossible."""
-    bad = parse_sales_dates_strict(spark, source_dir).limit(1).collect()
+def check_sales_dates(sales: DataFrame) -> None:
+    """Raise ``ValueError`` if any raw sales date is impossible."""
+    bad = impossible_sales_dates(sales).limit(1).collect()
     if bad:
         raise ValueError(f"impossible sales date {bad[0]['value']} in {bad[0]['column']} of order {bad[0]['sls_ord_num']}")
 
@@ -342,28 +347,23 @@ def dq_code_value_profile(spark: SparkSession, source_dir: str, as_of=None) -> D
     return out
 
 
-DQ_CODE_VALUE_PROFILE_SQL = """
-SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name, cst_marital_status AS raw_value, count(*)::BIGINT AS rows,
-  CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'Unknown' END AS decoded
-FROM crm_cust_info GROUP BY cst_marital_status
-UNION ALL
-SELECT 'crm_cust_info', 'cst_gndr', cst_gndr, count(*)::BIGINT,
-  CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'Unknown' END
-FROM crm_cust_info GROUP BY cst_gndr
-UNION ALL
-SELECT 'crm_prd_info', 'prd_line', prd_line, count(*)::BIGINT,
-  CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales'
-    WHEN 'T' THEN 'Touring' ELSE 'Unknown' END
-FROM crm_prd_info GROUP BY prd_line
-UNION ALL
-SELECT 'erp_cust_az12', 'gen', gen, count(*)::BIGINT,
-  CASE WHEN upper(trim(gen, ' ')) LIKE 'F%' THEN 'Female' WHEN upper(trim(gen, ' ')) LIKE 'M%' THEN 'Male' ELSE 'Unknown' END
-FROM erp_cust_az12 GROUP BY gen
-UNION ALL
-SELECT 'erp_loc_a101', 'cntry', cntry, count(*)::BIGINT,
-  CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'Germany' WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'United States'
-    WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'Unknown' ELSE trim(cntry, ' ') END
-FROM erp_loc_a101 GROUP BY cntry
+DQ_CODE_VALUE_PROFILE_SQL = CODE_LABELS_SQL + """,
+seen AS (
+  SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name, cst_marital_status AS raw_value FROM crm_cust_info
+  UNION ALL SELECT 'crm_cust_info', 'cst_gndr', cst_gndr FROM crm_cust_info
+  UNION ALL SELECT 'crm_prd_info', 'prd_line', prd_line FROM crm_prd_info
+  UNION ALL SELECT 'erp_cust_az12', 'gen', gen FROM erp_cust_az12
+  UNION ALL SELECT 'erp_loc_a101', 'cntry', cntry FROM erp_loc_a101
+),
+counted AS (
+  SELECT table_name, column_name, raw_value, count(*)::BIGINT AS rows,
+    nullif(trim(raw_value, ' '), '') AS text,
+    CASE column_name WHEN 'gen' THEN left(upper(trim(raw_value, ' ')), 1) ELSE upper(trim(raw_value, ' ')) END AS code
+  FROM seen GROUP BY table_name, column_name, raw_value
+)
+SELECT table_name, c.column_name, raw_value, rows,
+  coalesce(label, CASE c.column_name WHEN 'cntry' THEN text END, 'Unknown') AS decoded
+FROM counted c LEFT JOIN labels l ON l.column_name = c.column_name AND l.code = c.code
 """
 
 

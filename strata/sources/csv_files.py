@@ -30,6 +30,9 @@ FEED_FILES = {
 
 CORRUPT = "_corrupt_record"
 
+# A feed file written by a cluster is a folder of part files; all of them are one delivered file.
+PART_OF_FILE = r"(\.csv)/[^/]*$"
+
 
 def _text_schema(feed: str) -> T.StructType:
     fields = [T.StructField(f"_v{i + 1}", T.StringType()) for i in range(len(RAW[feed].fields))]
@@ -50,7 +53,7 @@ def read_csv_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_path"))
+        .withColumn("file_name", F.regexp_replace("_metadata.file_path", PART_OF_FILE, "$1"))
     )
     specs = feed_fields(feed)
     reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("field_count"))

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from strata.functions.dates import iso_text_to_date
 from strata.operators.joins import frequent_values, skew_join
+from strata.operators.keys import materialize
 from strata.schemas import MAX_TEXT, RAW, RAW_TABLES
 
 MAX_BAD_LINES = 10  # a file with more bad lines than this loads nothing
@@ -102,15 +103,16 @@ def failure(feed: str) -> tuple[Column, Column]:
     return reason, position
 
 
-def any_feed_failure(feed: Column) -> tuple[Column, Column]:
-    """Like :func:`failure`, choosing the rule by each row's ``feed`` (one pass over all
-    feeds).  Lines of unknown feeds get reason ``unknown_feed``."""
-    reason, position = None, None
+def with_reasons(lines: DataFrame) -> DataFrame:
+    """Add the first failure's ``reason`` and ``field`` to split lines (see :func:`with_fields`),
+    each feed's lines checked by that feed's rule alone.  Lines of unknown feeds get reason
+    ``unknown_feed``.  ``lines`` is read once per feed, so pass it materialised."""
+    known = F.coalesce(F.col("feed").isin(*RAW_TABLES), F.lit(False))
+    out = lines.filter(~known).select("*", F.lit("unknown_feed").alias("reason"), F.lit(None).cast("int").alias("field"))
     for name in RAW_TABLES:
-        r, p = failure(name)
-        reason = (F.when if reason is None else reason.when)(feed == name, r)
-        position = (F.when if position is None else position.when)(feed == name, p)
-    return reason.otherwise(F.lit("unknown_feed")), position.otherwise(F.lit(None).cast("int"))
+        reason, position = failure(name)
+        out = out.unionByName(lines.filter(F.col("feed") == name).select("*", reason.alias("reason"), position.alias("field")))
+    return out
 
 
 def typed_columns(feed: str) -> list[Column]:
@@ -138,8 +140,8 @@ def delivery_audit(landing: DataFrame) -> DataFrame:
     """One row per delivery: feed, file_name, arrived_at, data_lines, bad_lines, status
     ('repeat' if the file name arrived earlier, else 'failed' over ten bad lines, else
     'loaded')."""
-    reason, _ = any_feed_failure(F.col("feed"))
-    per = with_fields(landing).groupBy("file_name", "arrived_at").agg(
+    reason = F.col("reason")
+    per = with_reasons(materialize(with_fields(landing))).groupBy("file_name", "arrived_at").agg(
         F.first("feed", ignorenulls=True).alias("feed"),
         F.count(F.when(F.col("line_no") > 1, 1)).cast("long").alias("data_lines"),
         F.count(F.when((F.col("line_no") > 1) & reason.isNotNull(), 1)).cast("long").alias("bad_lines"),
@@ -163,9 +165,13 @@ def checked_lines(landing: DataFrame, feed: str | None = None) -> DataFrame:
         landing = landing.filter(F.col("feed") == feed)
     hot = hot_files(landing)
     lines = with_fields(earliest_deliveries(landing, hot))
-    reason, position = failure(feed) if feed is not None else any_feed_failure(F.col("feed"))
+    if feed is not None:
+        reason, position = failure(feed)
+        lines = lines.select("*", reason.alias("reason"), position.alias("field"))
+    else:
+        lines = with_reasons(materialize(lines))
     data = F.col("line_no") > 1
-    lines = lines.select("*", F.when(data, reason).alias("reason"), F.when(data, position).alias("field"))
+    lines = lines.withColumns({c: F.when(data, F.col(c)) for c in ("reason", "field")})
     per = lines.groupBy(F.col("file_name").alias("_d_name"), F.col("arrived_at").alias("_d_at")).agg(
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("_bad")
     )

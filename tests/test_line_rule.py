@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.sources.landing import any_feed_failure, feed_fields, with_fields
+from strata.sources.landing import feed_fields, with_fields, with_reasons
 
 INT_RANGE = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
@@ -69,8 +69,7 @@ def test_line_rule_matches_plain_python(spark):
     feeds = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
     rows = [(feed, _random_line(rnd, feed)) for feed in feeds for _ in range(400)]
     df = spark.createDataFrame(rows, "feed string, line string")
-    reason, field = any_feed_failure(F.col("feed"))
-    got = with_fields(df).select("feed", "line", reason.alias("reason"), field.alias("field")).collect()
+    got = with_reasons(with_fields(df)).select("feed", "line", "reason", "field").collect()
     assert len(got) == len(rows)
     for r in got:
         assert (r["reason"], r["field"]) == expected_failure(r["feed"], r["line"]), (r["feed"], r["line"])

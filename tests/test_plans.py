@@ -55,5 +55,5 @@ def test_numbering_window_is_partitioned_by_bucket(spark):
 
     df = spark.range(3000).select(F.col("id"), (F.col("id") % 97).alias("v"))
     plan = plan_of(assign_surrogate_key(df, ["v"], "k", rows_per_bucket=100))
-    window = [line for line in plan.splitlines() if line.startswith("Arguments:") and "row_number()" in line]
-    assert window and all("_key_bucket" in line for line in window)
+    window = [line for line in plan.splitlines() if line.startswith("Arguments:") and "sum(1)" in line and "windowspecdefinition" in line]
+    assert window and all("_range" in line for line in window)
