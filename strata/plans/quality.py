@@ -176,7 +176,7 @@ def impossible_sales_dates(s: DataFrame) -> DataFrame:
     )
     return (
         s.select("sls_ord_num", "sls_prd_key", "sls_cust_id", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("_bad"))
-        .select("sls_ord_num", "sls_prd_key", F.col("sls_cust_id").cast("long"), "_bad.column", F.col("_bad.value").cast("int"))
+        .select("sls_ord_num", "sls_prd_key", F.col("sls_cust_id").cast("long"), "_bad.column", F.col("_bad.value").cast("int").alias("value"))
     )
 
 
