@@ -135,7 +135,10 @@ def score_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with all their columns."""
     whole = docs.select(F.struct("*").alias("row"), "text")
-    return text_counts(whole).filter(verdict(rules)).select("row.*")
+    # A filter on the counts alone would be moved below them, with all their expressions
+    # copied into every comparison.  One that also reads a row number stays above.
+    counted = text_counts(whole).withColumn("place", F.monotonically_increasing_id())
+    return counted.filter(verdict(rules) & (F.col("place") >= 0)).select("row.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
