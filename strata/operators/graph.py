@@ -10,11 +10,17 @@ folder, so a lost executor costs one round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
 
+#: Links that one task reads at the start of a round.  Later rounds have few links, and many
+#: near-empty tasks would each write shuffle files of their own.
+LINKS_PER_TASK = 500_000
+
 
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Add ``m``, the smallest of ``a`` and all its ``b`` values, to each link."""
@@ -37,6 +43,7 @@ def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame
         if seen == state:
             break
         state = seen
+        current = current.coalesce(max(1, math.ceil(seen[0] / LINKS_PER_TASK)))
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _with_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smaller = _with_smallest(larger)
