@@ -23,7 +23,7 @@ CLASS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CLASS_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 #: Longer runs repeat more pieces.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 #: Distinct pieces a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 2_000_000
