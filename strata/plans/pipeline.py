@@ -20,7 +20,7 @@ from strata.plans.quality import check_sales_dates
 from strata.plans.silver import CLEANERS, clean_all
 from strata.schemas import RAW, RAW_TABLES, RUN_LOG, SILVER, STAR_RELATIONS
 from strata.session import new_run_id, resolve_as_of
-from strata.sources.landing import accepted_rows, checked_lines
+from strata.sources.landing import accepted_rows, checked_lines, read_feed
 from strata.sources.tables import read_landing, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
@@ -131,18 +131,22 @@ def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None,
     as_of = resolve_as_of(as_of)
     run_id = new_run_id()
     log = RunLog()
-    lines: list[DataFrame] = []
-
-    def checked() -> DataFrame:
-        # All feeds share one check of the landing lines.
-        if not lines:
-            lines.append(materialize(checked_lines(landing)))
-        return lines[0]
+    shared: list[DataFrame | None] = []
+
+    def feed_rows(name: str) -> DataFrame:
+        # All feeds share one check of the landing lines.  If the lines of one feed break it,
+        # each feed is read on its own, so only that feed fails.
+        if not shared:
+            try:
+                shared.append(materialize(checked_lines(landing)))
+            except PySparkException:
+                shared.append(None)
+        return read_feed(landing, name) if shared[0] is None else accepted_rows(shared[0], name).drop("arrived_at")
 
     for name in RAW_TABLES:
         def bronze(name=name):
             # Built inside the step: planning may already read data (hot-key sketches).
-            path, rows = warehouse.write_counted("bronze", name, accepted_rows(checked(), name).drop("arrived_at"), run_id)
+            path, rows = warehouse.write_counted("bronze", name, feed_rows(name), run_id)
             warehouse.commit("bronze", {name: path}, run_id)
             return rows
 
