@@ -7,6 +7,7 @@ manifest, so a failed step never leaves a half-replaced layer.  The run clock
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -20,7 +21,8 @@ from strata.plans.quality import check_sales_dates
 from strata.plans.silver import CLEANERS, clean_all
 from strata.schemas import RAW, RAW_TABLES, RUN_LOG, SILVER, STAR_RELATIONS
 from strata.session import new_run_id, resolve_as_of
-from strata.sources.landing import accepted_rows, checked_lines, read_feed
+from strata.sources.csv_files import FEED_FILES, read_csv_lines, rejected_lines
+from strata.sources.landing import MAX_BAD_LINES, accepted_rows, checked_lines, read_feed, typed_columns
 from strata.sources.tables import read_landing, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
@@ -123,14 +125,7 @@ def _step(log: RunLog, layer: str, table: str, work) -> bool:
 
 
 def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None, raise_on_failure: bool = True) -> DataFrame:
-    """Landing lines to raw tables, raw to cleaned tables, then the star; one log row
-    per layer and table.  Each raw and cleaned table is committed on its own, so a
-    failed table keeps its previous version; tables depending on a failed one are
-    skipped, and the run raises :class:`PipelineFailed` after writing its log."""
-    spark = warehouse.spark
-    as_of = resolve_as_of(as_of)
-    run_id = new_run_id()
-    log = RunLog()
+    """Refresh every layer from landing lines; see :func:`refresh_layers`."""
     shared: list[DataFrame | None] = []
 
     def feed_rows(name: str) -> DataFrame:
@@ -143,6 +138,35 @@ def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None,
                 shared.append(None)
         return read_feed(landing, name) if shared[0] is None else accepted_rows(shared[0], name).drop("arrived_at")
 
+    return refresh_layers(warehouse, feed_rows, as_of, raise_on_failure)
+
+
+def refresh_from_files(warehouse: Warehouse, folder: str, as_of=None, raise_on_failure: bool = True) -> DataFrame:
+    """Refresh every layer from a folder of CSV feed files; see :func:`refresh_layers`.  The bad lines of
+    each feed are kept in ``bronze.<table>_rejected``; a file with too many of them fails its table."""
+
+    def feed_rows(name: str) -> DataFrame:
+        lines = materialize(read_csv_lines(warehouse.spark, f"{folder.rstrip('/')}/{FEED_FILES[name]}", name))
+        bad = rejected_lines(lines, name)
+        warehouse.replace("bronze", {f"{name}_rejected": bad})
+        worst = bad.groupBy("file_name").count().agg(F.max("count")).first()[0] or 0
+        if worst > MAX_BAD_LINES:
+            raise ValueError(f"a file of {name} has {worst} bad lines, more than {MAX_BAD_LINES}")
+        return lines.filter(F.col("reason").isNull()).select(*typed_columns(name), "file_name")
+
+    return refresh_layers(warehouse, feed_rows, as_of, raise_on_failure)
+
+
+def refresh_layers(warehouse: Warehouse, feed_rows: Callable[[str], DataFrame], as_of=None, raise_on_failure: bool = True) -> DataFrame:
+    """Raw tables from ``feed_rows``, raw to cleaned tables, then the star; one log row
+    per layer and table.  Each raw and cleaned table is committed on its own, so a
+    failed table keeps its previous version; tables depending on a failed one are
+    skipped, and the run raises :class:`PipelineFailed` after writing its log."""
+    spark = warehouse.spark
+    as_of = resolve_as_of(as_of)
+    run_id = new_run_id()
+    log = RunLog()
+
     for name in RAW_TABLES:
         def bronze(name=name):
             # Built inside the step: planning may already read data (hot-key sketches).

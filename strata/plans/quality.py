@@ -464,17 +464,13 @@ DQ_TEXT_PADDING_SQL = _padding_sql()
 
 def _lookup_stats(name: str, left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
     """left_rows, matched, unmatched and output_rows of ``left`` LEFT JOIN ``right``,
-    computed from the right side's key counts so that no row is multiplied."""
+    computed from both sides' key counts: no row is multiplied, and a hot key is one row."""
     counts = right.select(right_key.alias("_mk")).filter(F.col("_mk").isNotNull()).groupBy("_mk").agg(F.count(F.lit(1)).alias("_m"))
-    # One row per distinct lookup key: counted first, so a small side is broadcast and
-    # the left side is not shuffled; a large one falls back to the salted shuffle join.
-    j = lookup_join(left.select(left_key.alias("_lk")), counts, F.col("_lk"), F.col("_mk"), "left", right_rows=counts.count())
-    return j.agg(
-        F.lit(name).alias("join_name"),
-        F.count(F.lit(1)).cast("long").alias("left_rows"),
-        F.count("_m").cast("long").alias("matched"),
-        F.count(F.when(F.col("_m").isNull(), 1)).cast("long").alias("unmatched"),
-        F.sum(F.coalesce(F.col("_m"), F.lit(1))).cast("long").alias("output_rows"),
+    asked = left.select(left_key.alias("_lk")).groupBy("_lk").agg(F.count(F.lit(1)).alias("_n"))
+    n, m = F.col("_n"), F.col("_m")
+    totals = {"left_rows": n, "matched": F.when(m.isNotNull(), n), "unmatched": F.when(m.isNull(), n), "output_rows": n * F.coalesce(m, F.lit(1))}
+    return asked.join(counts, F.col("_lk") == F.col("_mk"), "left").agg(
+        F.lit(name).alias("join_name"), *[F.coalesce(F.sum(v), F.lit(0)).cast("long").alias(c) for c, v in totals.items()]
     )
 
 

@@ -65,6 +65,13 @@ def read_csv_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return df.select("*", reason.alias("reason"), position.alias("field"))
 
 
+def rejected_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The bad lines among those of :func:`read_csv_lines`, with their text and first failure."""
+    fields = F.array(*[f"_v{i + 1}" for i in range(len(RAW[feed].fields))])
+    text = F.coalesce(F.col(CORRUPT), F.array_join(fields, ",", ""))
+    return lines.filter(F.col("reason").isNotNull()).select("file_name", text.alias("line"), "reason", "field")
+
+
 def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Typed raw rows of the feed's files under ``path``: accepted lines of files with
     at most ten bad lines, with the source ``file_name``."""
