@@ -261,20 +261,17 @@ def revenue_by_country_category(spark: SparkSession, source_dir: str, as_of=None
 def revenue_by_country_category_of(star: Star) -> DataFrame:
     """The flagship report over a built star.
 
-    The fact is first summed per (customer key, product key) with map-side partial
-    aggregation, so hot customers or products cost nothing extra; only those
-    partial sums are joined to the dimensions."""
-    pairs = star.fact_sale.groupBy("customer_key", "product_key").agg(
-        F.sum("total_amount").alias("_rev"), F.sum("quantity").alias("_qty"), F.count(F.lit(1)).alias("_lines")
-    )
+    Category and country are looked up first (broadcast while the dimensions are small), so
+    the only shuffle of a large fact carries one partial sum per task, country and category."""
+    lines = star.fact_sale.select("customer_key", "product_key", "total_amount", "quantity")
     cust = star.dim_customer.select(F.col("customer_key").alias("_ck"), "country")
     prod = star.dim_product.select(F.col("product_key").alias("_pk"), "category")
-    rows = lookup_join(pairs, cust, F.col("customer_key"), F.col("_ck"), "left", right_rows=star.dim_customer_rows)
-    rows = lookup_join(rows, prod, F.col("product_key"), F.col("_pk"), "left", right_rows=star.dim_product_rows)
+    rows = lookup_join(lines, prod, F.col("product_key"), F.col("_pk"), "left", right_rows=star.dim_product_rows)
+    rows = lookup_join(rows, cust, F.col("customer_key"), F.col("_ck"), "left", right_rows=star.dim_customer_rows)
     return rows.groupBy("country", "category").agg(
-        F.sum("_rev").cast("long").alias("revenue"),
-        F.sum("_qty").cast("long").alias("quantity"),
-        F.sum("_lines").cast("long").alias("lines"),
+        F.sum("total_amount").cast("long").alias("revenue"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.count(F.lit(1)).cast("long").alias("lines"),
     )
 
 
