@@ -28,46 +28,57 @@ BANDS, BAND_ROWS = 10, 5
 #: Small runs keep the arrays of each hash function in the processor's cache.
 RUN_BYTES = 1 << 17
 
-_HASHES = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
+_HASHES = np.random.default_rng(11).integers(1, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def line_shingles(points: np.ndarray) -> np.ndarray:
-    """Hash of the ``SHINGLE_CHARS`` code points from each position on."""
-    ids, reached = mix64(points.astype(np.uint64) + np.uint64(1)), 1
+def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, first, end): hashes of the ``SHINGLE_CHARS`` code points from each position on in all
+    ``lines`` together; those of line ``i`` are ``ids[first[i]:end[i]]``.  A line that is shorter than a shingle is
+    padded to one."""
+    padded = [line if len(line) >= SHINGLE_CHARS else line.ljust(SHINGLE_CHARS, "\0") for line in lines]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), dtype="<u4")
+    # A polynomial in the hashed code points, its length doubled in each step.
+    ids, factor, reached = mix64(points.astype(np.uint64)), 0x9E3779B97F4A7C15, 1
     while reached < SHINGLE_CHARS:
-        ids = mix64(ids[:-reached] * np.uint64(0x9E3779B97F4A7C15) + ids[reached:])
-        reached *= 2
-    return ids
-
-
-def shingle_set(line: str) -> np.ndarray:
-    """Sorted distinct shingles of one line."""
-    points = np.frombuffer(line.encode("utf-32-le"), dtype="<u4")
-    if len(points) < SHINGLE_CHARS:
-        points = np.append(points, np.zeros(SHINGLE_CHARS - len(points), dtype="<u4"))
-    return np.unique(line_shingles(points))
+        ids = ids[:-reached] * np.uint64(factor) + ids[reached:]
+        factor, reached = factor * factor % 2**64, 2 * reached
+    ids = mix64(ids)
+    sizes = np.array([len(line) for line in padded])
+    ends = np.cumsum(sizes)
+    return ids, ends - sizes, ends - SHINGLE_CHARS + 1
+
+
+def shared_shares(one: list[str], other: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of the intersection and of the union of the shingle sets of ``one[i]`` and ``other[i]``."""
+    bits = np.uint64(64 - len(one).bit_length())
+
+    def sets(lines: list[str]) -> np.ndarray:
+        """Distinct shingles of all lines, each with its line's number in the top bits."""
+        ids, first, end = line_shingles(lines)
+        owner = np.repeat(np.arange(len(lines), dtype=np.uint64), end - first)
+        inside = np.zeros(len(ids) + 1, dtype=np.int8)
+        inside[first] += 1
+        np.subtract.at(inside, end, 1)
+        return np.unique((owner << bits) | (ids[np.cumsum(inside[:-1]) > 0] >> (np.uint64(64) - bits)))
+
+    both = np.concatenate([sets(one), sets(other)])
+    both.sort()
+    held = np.bincount((both >> bits).astype(np.int64), minlength=len(one))
+    shared = np.bincount((both[1:][both[1:] == both[:-1]] >> bits).astype(np.int64), minlength=len(one))
+    return shared, held - shared
 
 
 def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Band keys of the lines ``data[starts:ends]``, one row per line."""
     raw = data.tobytes()
-    pad = "\0" * SHINGLE_CHARS
-    lines = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-    # Short lines are padded to one shingle; padding between lines keeps them apart.
-    sizes = np.array([max(len(line), SHINGLE_CHARS) for line in lines])
-    points = np.frombuffer("".join(line if len(line) >= SHINGLE_CHARS else (line + pad)[:SHINGLE_CHARS] for line in lines).encode("utf-32-le"), dtype="<u4")
-    ids = line_shingles(points)
-    begin = np.cumsum(sizes) - sizes
-    stop = begin + sizes - SHINGLE_CHARS + 1
-    # Shingles that run into the next line are left out of every other slice.
-    edges = np.stack([begin, np.minimum(stop, len(ids) - 1)], axis=1).ravel()
-    tail = stop[-1] == len(ids)
-    keys = np.zeros((len(lines), BANDS), dtype=np.uint64)
+    ids, first, end = line_shingles([raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
+    # Half of each identifier is enough to order shingles, and is hashed faster.
+    ids = np.append((ids >> np.uint64(32)).astype(np.uint32), np.uint32(0))
+    # Shingles that run into the next line are left out with every other slice.
+    edges = np.stack([first, end], axis=1).ravel()
+    keys = np.zeros((len(starts), BANDS), dtype=np.uint64)
     for k, factor in enumerate(_HASHES):
-        hashed = ids * factor
-        lowest = np.minimum.reduceat(hashed, edges)[::2]
-        if tail:
-            lowest[-1] = hashed[begin[-1] :].min()
+        lowest = np.minimum.reduceat(ids * factor, edges)[::2]
         band = k // BAND_ROWS
         keys[:, band] = mix64(keys[:, band] + lowest + np.uint64(band + 1))
     return keys
@@ -116,12 +127,8 @@ def _similar(pairs: DataFrame, percent: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = shingle_set(one), shingle_set(other)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+            shared, union = shared_shares(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            yield batch.select([0, 1]).filter(pa.array(100 * shared >= percent * union))
 
     return map_batches(pairs, verify, "a long, b long")
 
@@ -133,7 +140,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     )
     lines = saved(_lines(texts), "lines")
 
-    listed = lines.select("line_id", F.explode("bands").alias("band")).distinct()
+    listed = lines.select("line_id", F.explode("bands").alias("band"))
     lowest = F.min("line_id").over(Window.partitionBy("band"))
     pairs = listed.select(F.col("line_id").alias("a"), lowest.alias("b")).filter("a != b").distinct()
     pairs = saved(pairs, "line_pairs")
