@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import IS_SPACE, mix64, piece_hashes, text_runs
+from strata.llm.arrays import IS_SPACE, mix64, piece_hashes, sorted_distinct, text_runs
 from strata.llm.storage import map_batches, saved
 from strata.operators.graph import linked_components
 
@@ -27,6 +27,7 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_ROWS = 10, 5
 #: Small runs keep the arrays of each hash function in the processor's cache.
 RUN_BYTES = 1 << 17
+PAIRS_AT_ONCE = 128
 
 _HASHES = np.random.default_rng(11).integers(1, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -59,7 +60,7 @@ def shared_shares(one: list[str], other: list[str]) -> tuple[np.ndarray, np.ndar
         inside = np.zeros(len(ids) + 1, dtype=np.int8)
         inside[first] += 1
         np.subtract.at(inside, end, 1)
-        return np.unique((owner << bits) | (ids[np.cumsum(inside[:-1]) > 0] >> (np.uint64(64) - bits)))
+        return sorted_distinct((owner << bits) | (ids[np.cumsum(inside[:-1]) > 0] >> (np.uint64(64) - bits)))
 
     both = np.concatenate([sets(one), sets(other)])
     both.sort()
@@ -127,8 +128,10 @@ def _similar(pairs: DataFrame, percent: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared, union = shared_shares(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            yield batch.select([0, 1]).filter(pa.array(100 * shared >= percent * union))
+            for at in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                part = batch.slice(at, PAIRS_AT_ONCE)
+                shared, union = shared_shares(part.column(2).to_pylist(), part.column(3).to_pylist())
+                yield part.select([0, 1]).filter(pa.array(100 * shared >= percent * union))
 
     return map_batches(pairs, verify, "a long, b long")
 
