@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import IS_SPACE, LOWER, mix64, piece_hashes, text_runs, word_starts
+from strata.llm.arrays import IS_SPACE, LOWER, mix64, piece_hashes, sorted_distinct, text_runs, word_starts
 from strata.llm.storage import map_batches, saved
 from strata.operators.graph import linked_components
 
@@ -91,7 +91,7 @@ class TokenOrder:
                 if len(self.shingles) and len(found):
                     at = np.minimum(np.searchsorted(self.shingles, found), len(self.shingles) - 1)
                     tokens |= np.where(self.shingles[at] == found, self.steps[at], np.uint64(0)) << np.uint64(56)
-                yield np.unique(tokens)
+                yield sorted_distinct(tokens)
 
 
 def most_unshared(n: int, percent: int) -> int:
