@@ -2,8 +2,9 @@
 
 A line is the set of its ``SHINGLE_CHARS``-character strings.  Its MinHash signature is cut into bands,
 and lines that share a band are candidates: a pair at the similarity limit shares one with a chance of about
-98 %, and more above it.  Candidates are compared exactly, similar ones are linked, and of each component of linked
-lines only the first stays (by ``doc_id``, then place in the text).  Equal lines are one node from the start.
+98 %, and more above it.  All lines of a band are compared with each other exactly, similar ones are linked, and of
+each component of linked lines only the first stays (by ``doc_id``, then place in the text).  Equal lines are one node
+from the start.  A band with many lines is split into parts, and each pair of parts is compared on its own.
 
 Defined results: lines end at newlines; blank lines always stay; a line shorter than a shingle is a shingle of its own;
 NULL text counts as empty; rows repeated with the same id and text keep the same lines.  Other columns are ignored.
@@ -12,6 +13,7 @@ NULL text counts as empty; rows repeated with the same id and text keep the same
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import IS_SPACE, mix64, piece_hashes, sorted_distinct, text_runs
+from strata.llm.shingle_join import similar_links
 from strata.llm.storage import map_batches, saved
 from strata.operators.graph import linked_components
 
@@ -28,6 +31,10 @@ BANDS, BAND_ROWS = 10, 5
 #: Small runs keep the arrays of each hash function in the processor's cache.
 RUN_BYTES = 1 << 17
 PAIRS_AT_ONCE = 128
+#: Lines in one part of a group of candidates.
+PART_LINES = 1024
+#: Up to so many lines are compared pair by pair, which is faster than an index over them.
+FEW_LINES = 8
 
 _HASHES = np.random.default_rng(11).integers(1, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -123,17 +130,54 @@ def _lines(texts: DataFrame) -> DataFrame:
     return map_batches(texts, read, "line_id long, doc_id long, row_id long, place int, bands array<long>")
 
 
-def _similar(pairs: DataFrame, percent: int) -> DataFrame:
-    """The rows (a, b) of ``pairs`` (a, b, one, other) whose lines are similar enough."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, PAIRS_AT_ONCE):
-                part = batch.slice(at, PAIRS_AT_ONCE)
-                shared, union = shared_shares(part.column(2).to_pylist(), part.column(3).to_pylist())
-                yield part.select([0, 1]).filter(pa.array(100 * shared >= percent * union))
-
-    return map_batches(pairs, verify, "a long, b long")
+def _candidate_groups(lines: DataFrame) -> DataFrame:
+    """(line_group, lines, line_id): the lines that share a band, and how many they are.  Bands with the same lines are
+    one group."""
+    listed = lines.select("line_id", F.explode("bands").alias("band"))
+    band = Window.partitionBy("band")
+    before = F.lag("line_id").over(band.orderBy("line_id"))
+    listed = listed.withColumn("before", before).filter("before IS NULL OR before != line_id")
+    digest = F.struct(F.min("line_id").over(band), F.bit_xor(F.xxhash64("line_id")).over(band))
+    listed = listed.select("line_id", F.count(F.lit(1)).over(band).alias("lines"), digest.alias("digest")).filter("lines > 1")
+    return listed.select(F.xxhash64("digest", "lines").alias("line_group"), "lines", "line_id").distinct()
+
+
+def _group_links(parts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar lines of each group, from rows (line_group, first, second, part, line_id,
+    line): lines of part ``first`` against those of part ``second``."""
+
+    def links(pairs: list[tuple[tuple, tuple]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([p[k][4] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    def similar(pairs: list[tuple[tuple, tuple]]) -> pa.RecordBatch:
+        shared, union = shared_shares([a[5] for a, _ in pairs], [b[5] for _, b in pairs])
+        return links([pair for pair, near in zip(pairs, 100 * shared >= percent * union) if near])
+
+    def sets(rows: list[tuple]) -> list[np.ndarray]:
+        ids, first, end = line_shingles([r[5] for r in rows])
+        return [sorted_distinct(ids[a:b]) for a, b in zip(first.tolist(), end.tolist())]
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        pending: list[tuple[tuple, tuple]] = []
+        for (_, first, second), group in groupby(rows, key=lambda r: r[:3]):
+            members = list(group)
+            left = [r for r in members if r[3] == first]
+            right = [r for r in members if r[3] == second] if first != second else None
+            if len(members) <= FEW_LINES:
+                pending += combinations(left, 2) if right is None else product(left, right)
+            elif left and right != []:
+                order = left + (right or [])
+                found = similar_links(sets(left), None if right is None else sets(right), percent)
+                yield links([(order[i], order[j]) for i, j in found])
+            while len(pending) >= PAIRS_AT_ONCE:
+                yield similar(pending[:PAIRS_AT_ONCE])
+                del pending[:PAIRS_AT_ONCE]
+        if pending:
+            yield similar(pending)
+
+    key = ["line_group", "first", "second"]
+    return map_batches(parts.repartition(*key).sortWithinPartitions(*key), solve, "a long, b long")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -143,21 +187,23 @@ def drop_repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     )
     lines = saved(_lines(texts), "lines")
 
-    listed = lines.select("line_id", F.explode("bands").alias("band"))
-    lowest = F.min("line_id").over(Window.partitionBy("band"))
-    pairs = listed.select(F.col("line_id").alias("a"), lowest.alias("b")).filter("a != b").distinct()
-    pairs = saved(pairs, "line_pairs")
+    candidates = saved(_candidate_groups(lines), "line_candidates")
 
     # The text of each candidate line is read from one of the documents that hold it.
-    wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
+    wanted = candidates.select("line_id").distinct()
     holders = lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min(F.struct("row_id", "place")).alias("at"))
     holders = holders.groupBy(F.col("at.row_id").alias("holder")).agg(F.collect_list(F.struct("line_id", "at.place")).alias("held"))
     split = texts.join(holders, F.col("row_id") == F.col("holder")).select(F.split("text", "\n").alias("all"), "held")
     known = split.select(F.explode(F.transform("held", lambda h: F.struct(h["line_id"].alias("id"), F.get("all", h["place"]).alias("line")))).alias("x"))
     known = saved(known.select("x.id", "x.line").dropDuplicates(["id"]), "candidate_lines")
-    compared = pairs.join(known.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
-    compared = compared.join(known.select(F.col("id").alias("b"), F.col("line").alias("other")), "b")
-    links = saved(_similar(compared.select("a", "b", "one", "other"), percent), "line_links")
+
+    parts = F.ceil(F.col("lines") / PART_LINES).cast("int")
+    placed = candidates.select("line_group", "line_id", parts.alias("parts"))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("line_id"), "parts").cast("int"))
+    # Part p meets every part: as the first of the pair with later ones, else as the second.
+    paired = placed.join(known, F.col("line_id") == F.col("id")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    paired = paired.select("line_group", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "line_id", "line")
+    links = saved(_group_links(paired, percent), "line_links")
 
     groups = linked_components(links)
     placed = lines.drop("bands").join(groups, F.col("line_id") == F.col("node"), "left")
