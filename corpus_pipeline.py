@@ -30,8 +30,8 @@ def exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of similar texts."""
-    return drop_near_copies(docs)
+    """One document of each group of texts that share at least 80 % of their five-word sequences."""
+    return drop_near_copies(docs, width=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
