@@ -2,8 +2,9 @@
 
 Paragraphs pass points for their length and commas to the elements around them, half as much with each
 step up, and an element's points are discounted by the share of its text that stands in links.  The best
-element is the article; siblings that score well or read like paragraphs are kept with it.  Elements whose tag, role
-or name marks them as navigation, notices, adverts, forms or comments never count.
+element is the article; siblings that score well or read like paragraphs are kept with it.  Elements whose tag marks
+them as navigation or page furniture never count.  Forms, and elements whose role or name sounds like notices, adverts or
+comments, count half, and not at all if they hold little of the page's text and no article.
 
 Defined results: NULL and empty pages give an empty text; broken markup is read as far as it goes (unclosed and
 stray tags are closed where their surroundings end); equal rows give equal texts.  White space within a block becomes
@@ -33,7 +34,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 #: Elements whose text never belongs to the article.
 DROPPED = set(
-    "script style noscript template textarea title xmp iframe noembed noframes head nav footer aside form button select option "
+    "script style noscript template textarea title xmp iframe noembed noframes head nav footer aside button select option "
     "input label fieldset svg canvas object audio video dialog menu map".split()
 )
 BLOCKS = set(
@@ -53,30 +54,37 @@ UNWANTED = re.compile(
     r"widget|alert|alertdialog|complementary|contentinfo|form)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: A doubtful element with less than this share of the page's text outside links is dropped.
+LITTLE_TEXT = 0.25
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WANTED = re.compile(r"article|body|content|entry|main|page|post|story|text", re.IGNORECASE)
 
 
 class Element:
     """One element of the page: ``parts`` are its texts and child elements in page order."""
 
-    __slots__ = ("tag", "name", "parent", "parts", "dropped", "points")
+    __slots__ = ("tag", "name", "parent", "parts", "dropped", "doubtful", "points")
 
-    def __init__(self, tag: str, name: str = "", parent: Element | None = None, dropped: bool = False):
-        self.tag, self.name, self.parent, self.dropped = tag, name, parent, dropped
+    def __init__(self, tag: str, name: str = "", parent: Element | None = None, dropped: bool = False, doubtful: bool = False):
+        self.tag, self.name, self.parent, self.dropped, self.doubtful = tag, name, parent, dropped, doubtful
         self.parts: list[str | Element] = []
         self.points: float | None = None
 
 
-def _unwanted(tag: str, attributes: str, parent: Element) -> tuple[str, bool]:
+def _judged(tag: str, attributes: str, parent: Element) -> tuple[str, bool, bool]:
+    """Name of an element, whether it is dropped, and whether it is doubtful."""
     if tag in DROPPED:
-        return "", True
+        return "", True, False
     found = {k.lower(): (v or "").strip("\"'") for k, v in NAME.findall(attributes)} if attributes.strip() else {}
     name = " ".join(found.get(k, "") for k in ("class", "id", "role")).strip()
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
     # A header inside the article holds its title; a page's header does not.
     page_header = tag == "header" and not _inside(parent, {"article", "main"})
-    main = tag in ("article", "main", "body", "html")
-    return name, hidden or page_header or (not main and bool(UNWANTED.search(name)))
+    # Ids of headings, and of sections of an article, are made from their titles.
+    titled = tag in HEADINGS or (tag == "section" and _inside(parent, {"article", "main"}))
+    judged = " ".join(found.get(k, "") for k in ("class", "role")) if titled else name
+    doubtful = tag == "form" or (tag not in ("article", "main") and bool(UNWANTED.search(judged)))
+    return name, hidden or page_header, doubtful
 
 
 def _inside(element: Element | None, tags: set[str]) -> bool:
@@ -87,9 +95,34 @@ def _inside(element: Element | None, tags: set[str]) -> bool:
     return False
 
 
+def _drop_doubtful(elements: list[Element]) -> None:
+    """Drop the doubtful ones of ``elements`` (parents first) that hold no article and little of the page's text."""
+    if not any(e.doubtful for e in elements):
+        return
+    text: dict[int, int] = {}
+    articles: set[int] = set()
+    for e in reversed(elements):
+        if e.dropped:
+            continue
+        own = 0 if e.tag == "a" else sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        text[id(e)] = text.get(id(e), 0) + own
+        if e.parent is not None:
+            text[id(e.parent)] = text.get(id(e.parent), 0) + (text[id(e)] if e.tag != "a" else 0)
+            if e.tag in ("article", "main") or id(e) in articles:
+                articles.add(id(e.parent))
+    for e in elements:
+        if e.doubtful and not e.dropped:
+            within = _inside(e.parent, {"article", "main"})
+            little = text[id(e)] < LITTLE_TEXT * text[id(elements[0])]
+            # Beside an article nothing doubtful is the article; within one, smaller articles are teasers.
+            beside = not within and id(elements[0]) in articles
+            e.dropped = (little or beside) and (within or id(e) not in articles)
+
+
 def parse(page: str) -> Element:
     """Element tree of a page; what is dropped stays in it, marked."""
     top = at = Element("html")
+    elements = [top]
     position, end = 0, len(page)
 
     def close(tags: set[str], scopes: set[str]) -> None:
@@ -129,14 +162,16 @@ def parse(page: str) -> Element:
         if tag in VOID:
             at.parts.append(Element(tag, parent=at) if tag == "hr" else " " if tag == "br" else "")
             continue
-        name, dropped = _unwanted(tag, attributes or "", at)
-        child = Element(tag, name, at, dropped)
+        name, dropped, doubtful = _judged(tag, attributes or "", at)
+        child = Element(tag, name, at, dropped, doubtful)
+        elements.append(child)
         at.parts.append(child)
         if tag in RAW:
             stop = re.compile(rf"</{tag}\s*[^>]*>", re.IGNORECASE).search(page, position)
             position = stop.end() if stop else end
         elif not (attributes or "").rstrip().endswith("/") or tag in BLOCKS or tag == "a":
             at = child
+    _drop_doubtful(elements)
     return top
 
 
@@ -203,7 +238,7 @@ def main_blocks(page: str) -> list[str]:
                 holder, share = holder.parent, share / 2
     if not scored:
         return _blocks(top)
-    value = {id(e): e.points * (1 - _link_share(e)) for e in scored}
+    value = {id(e): e.points * (1 - _link_share(e)) * (0.5 if e.doubtful else 1) for e in scored}
     best = max(scored, key=lambda e: value[id(e)])
     # An element that holds the best one and is an article itself is the whole article.
     around = best.parent
@@ -214,13 +249,13 @@ def main_blocks(page: str) -> list[str]:
     if best.parent is None or best.tag in ("article", "main"):
         siblings: list[str | Element] = [best]
         if best.parent is not None:
-            siblings = [p for p in best.parent.parts if p is best or (isinstance(p, Element) and p.tag == best.tag and not p.dropped and value.get(id(p), 0) >= 0.2 * value.get(id(best), 0) > 0)]
+            siblings = [p for p in best.parent.parts if p is best or (isinstance(p, Element) and p.tag == best.tag and not (p.dropped or p.doubtful) and value.get(id(p), 0) >= 0.2 * value.get(id(best), 0) > 0)]
     else:
         siblings = []
         for part in best.parent.parts:
             if part is best:
                 siblings.append(part)
-            elif isinstance(part, Element) and not part.dropped:
+            elif isinstance(part, Element) and not (part.dropped or part.doubtful):
                 good = value.get(id(part), 0) >= max(10, 0.2 * value[id(best)])
                 prose = part.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and _link_share(part) < 0.25
                 if good or prose:
