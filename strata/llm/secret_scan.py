@@ -1,7 +1,7 @@
 """Find credentials in texts by fixed patterns and by learned formats.
 
 Three patterns find assigned values, access keys and long hexadecimal strings.  What they find is
-labelled by kind, and from a bounded sample of it one automaton per kind is inferred: the strings form a
+labelled by kind, and from at most ``TRAINING_STRINGS`` strings of each kind, picked over all documents, one automaton per kind is inferred: the strings form a
 prefix tree over character classes, and states whose continuations do not differ statistically are merged.
 An automaton for ordinary long strings is inferred the same way.  Every other long string with letters and digits
 in any text is then scored by all automata; where a credential format explains it better than ordinary
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.storage import map_batches
+from strata.llm.storage import map_batches, saved
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -37,8 +37,6 @@ KINDS = ("assign", "access", "hex", "format")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
 #: Strings per kind from which an automaton is inferred.
 TRAINING_STRINGS = 400
-#: Documents searched for them.
-TRAINING_DOCUMENTS = 50_000
 #: Chance of taking two equal states for different ones.
 MERGE_ALPHA = 0.01
 END = "."
@@ -157,12 +155,9 @@ class Automaton:
         return total / len(symbols)
 
 
-def learn_formats(docs: DataFrame, strings: int = TRAINING_STRINGS, documents: int = TRAINING_DOCUMENTS) -> dict[str, Automaton]:
-    """Automata by kind from the credentials that the patterns find in about ``documents`` documents, and
-    one for other long strings (``ordinary``)."""
-    total = docs.count()
-    share = min(1.0, documents / total) if total else 1.0
-    picked = docs.filter(F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 20)) <= int(share * (1 << 20)))
+def learn_formats(docs: DataFrame, strings: int = TRAINING_STRINGS) -> dict[str, Automaton]:
+    """Automata by kind from the credentials that the patterns find in all documents, and one for other long
+    strings (``ordinary``)."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +171,7 @@ def learn_formats(docs: DataFrame, strings: int = TRAINING_STRINGS, documents: i
                 [pa.array([k for k, _ in rows], pa.string()), pa.array([v for _, v in rows], pa.string())], ["kind", "value"]
             )
 
-    labelled = map_batches(picked.select("text"), label, "kind string, value string").distinct()
+    labelled = saved(map_batches(docs.select("text"), label, "kind string, value string").distinct(), "credential_labels")
     formats = {}
     for kind in (*KINDS[:3], "ordinary"):
         sample = labelled.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(strings)
