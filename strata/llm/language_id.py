@@ -5,7 +5,8 @@ Every letter has a fixed random vector of +1 and -1.  A three-letter sequence is
 sequences, and a language the sum of its texts.  A text is given the language whose profile has
 the highest cosine with it.  Word boundaries count as a letter.
 
-Profiles are learned from at most about ``TRAINING_DOCUMENTS`` labelled documents; every document is then
+Profiles are learned from at most about ``TRAINING_DOCUMENTS`` labelled documents of each language, and from all of
+a language that has fewer; every document is then
 classified from its whole text.
 
 Defined results: NULL texts and texts without letters are ``und`` with score 0; documents with a NULL language
@@ -106,11 +107,11 @@ def held_out(doc_id: Column, parts: int = HELD_OUT_PARTS) -> Column:
 
 
 def learn_profiles(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """(languages, profiles) from rows (``lang``, ``text``), of which about ``most`` are used, picked by
-    a hash of the text."""
-    total = labelled.count()
-    share = min(1.0, most / total) if total else 1.0
-    picked = labelled.filter(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 20)) <= int(share * (1 << 20)))
+    """(languages, profiles) from rows (``lang``, ``text``), of which about ``most`` of each language are used,
+    picked by a hash of the text."""
+    totals = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
+    place = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    picked = labelled.join(F.broadcast(totals), "lang").filter(place < F.lit(float(most)) / F.col("total"))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
