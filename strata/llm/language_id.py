@@ -38,13 +38,12 @@ _SLOTS = 512
 
 def _letter_slots() -> np.ndarray:
     """Slot of each code point's lower-case letter; 0 for anything but letters."""
-    slots = np.zeros(0x10001, dtype=np.int64)
+    slots = np.zeros(0x10000, dtype=np.int64)
     for point in range(0x10000):
         letter = chr(point)
         if letter.isalpha():
             low = ord(letter.lower()[0])
             slots[point] = 1 + (low if low < 0x180 else 0x180 + low % (_SLOTS - 0x181))
-    slots[0x10000] = _SLOTS - 1
     return slots
 
 
@@ -65,7 +64,11 @@ class Profiler:
         for _, data, bounds in text_runs(column):
             points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype="<u4")
             begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
-            slot = self.slots[np.minimum(points, 0x10000)]
+            slot = self.slots[np.minimum(points, 0xFFFF)]
+            beyond = np.flatnonzero(points > 0xFFFF)
+            if len(beyond):
+                distinct, which = np.unique(points[beyond], return_inverse=True)
+                slot[beyond] = np.array([(_SLOTS - 1) * chr(point).isalpha() for point in distinct.tolist()])[which]
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(begins))
             # One boundary mark stands between words and after each text; the rest goes.
             slot, text = np.append(slot, 0), np.append(text, len(bounds) - 1)
