@@ -5,8 +5,11 @@ and phrases) and the range it must lie in.  :func:`quality_columns` turns the ta
 into built-in column expressions that are evaluated together in a single pass over
 the text, without user functions.
 
+Stop words are known for ``STOP_WORD_LANGUAGES`` only, so documents whose ``lang`` names another
+language are not judged by them.  Documents without a ``lang`` are.
+
 Defined results: NULL and empty texts have no words and fail the length rule; equal
-rows get equal results; other columns of the input are never read.
+rows get equal results; columns other than ``doc_id``, ``text`` and ``lang`` are never read.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from strata.llm.words import without_space, words_of
 
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "the of and to in that is was for with as on be at by this are it from or an "
     "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als "
@@ -32,12 +36,14 @@ STOP_WORDS = (
 @dataclass(frozen=True)
 class Rule:
     """``measure``, a count or a ratio ``a / b`` of two counts of ``COUNTS``, must be at
-    least ``low`` and at most ``high`` (``None``: no bound)."""
+    least ``low`` and at most ``high`` (``None``: no bound).  With ``by_language`` the rule
+    holds for every text in a language without stop words."""
 
     name: str
     measure: str
     low: float | None = None
     high: float | None = None
+    by_language: bool = False
 
 
 RULES = (
@@ -45,7 +51,7 @@ RULES = (
     Rule("few_repeated_phrases", "n_repeat_words / n_words", high=0.5),
     Rule("word_length", "word_chars / n_words", low=2, high=15),
     Rule("few_symbols", "n_symbols / n_words", high=0.3),
-    Rule("stop_word_share", "n_stop_words / n_words", low=0.02),
+    Rule("stop_word_share", "n_stop_words / n_words", low=0.02, by_language=True),
     Rule("few_repeated_lines", "n_dup_lines / n_lines", high=0.5),
 )
 BASE_RULES = ("enough_words", "few_repeated_phrases")
@@ -83,12 +89,18 @@ def repeated_phrase_words(words: Column, width: int = 3) -> Column:
     return F.when(last < 0, 0).otherwise(F.get(counted, F.lit(0))).cast("long")
 
 
+def _language(docs: DataFrame) -> Column:
+    """First part of the language tag, in lower case; NULL where there is none."""
+    return F.lower(F.split("lang", "[-_]")[0]) if "lang" in docs.columns else F.lit(None).cast("string")
+
+
 def text_counts(texts: DataFrame) -> DataFrame:
-    """Columns ``row`` and ``counts`` for an input of columns ``row`` and ``text``;
-    ``counts`` is a struct of the counts named in ``COUNTS``."""
+    """Columns ``row`` and ``counts`` for an input of columns ``row``, ``text`` and ``language``;
+    ``counts`` is a struct of the counts named in ``COUNTS`` and of ``no_stop_words``, true for
+    languages without a list of them."""
     body = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = texts.select("row", body.alias("body"), words_of(body).alias("words"), lines.alias("lines"))
+    split = texts.select("row", "language", body.alias("body"), words_of(body).alias("words"), lines.alias("lines"))
     words = F.col("words")
     counts = F.struct(
         F.size(words).cast("long").alias("n_words"),
@@ -98,6 +110,7 @@ def text_counts(texts: DataFrame) -> DataFrame:
         repeated_phrase_words(words).alias("n_repeat_words"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
+        F.coalesce(~F.col("language").isin(*STOP_WORD_LANGUAGES), F.lit(False)).alias("no_stop_words"),
     )
     return split.select("row", counts.alias("counts"))
 
@@ -113,10 +126,11 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
     """True where every rule holds; a measure that does not exist fails its rule."""
     out = F.lit(True)
     for rule in rules:
+        spared = F.col("counts.no_stop_words") if rule.by_language else F.lit(False)
         if rule.low is not None:
-            out = out & (_measure(rule) >= rule.low)
+            out = out & (spared | (_measure(rule) >= rule.low))
         if rule.high is not None:
-            out = out & (_measure(rule) <= rule.high)
+            out = out & (spared | (_measure(rule) <= rule.high))
     return F.coalesce(out, F.lit(False))
 
 
@@ -124,7 +138,7 @@ def score_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     """Per document: its counts, whether it fails a base rule (length or repeated
     phrases), and whether it passes every rule."""
     base = verdict(tuple(r for r in rules if r.name in BASE_RULES))
-    return text_counts(docs.select(F.col("doc_id").alias("row"), "text")).select(
+    return text_counts(docs.select(F.col("doc_id").alias("row"), "text", _language(docs).alias("language"))).select(
         F.col("row").alias("doc_id"),
         *[F.col(f"counts.{c}") for c in COUNTS[:5]],
         (~base).alias("base_failed"),
@@ -134,7 +148,7 @@ def score_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with all their columns."""
-    whole = docs.select(F.struct("*").alias("row"), "text")
+    whole = docs.select(F.struct("*").alias("row"), "text", _language(docs).alias("language"))
     # A filter on the counts alone would be moved below them, with all their expressions
     # copied into every comparison.  One that also reads a row number stays above.
     counted = text_counts(whole).withColumn("place", F.monotonically_increasing_id())
