@@ -56,6 +56,8 @@ UNWANTED = re.compile(
 )
 #: A doubtful element with less than this share of the page's text outside links is dropped.
 LITTLE_TEXT = 0.25
+#: An article element with less than this share of it is a teaser for another page.
+TEASER_TEXT = 0.1
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WANTED = re.compile(r"article|body|content|entry|main|page|post|story|text", re.IGNORECASE)
 
@@ -101,11 +103,14 @@ def _drop_doubtful(elements: list[Element]) -> None:
         return
     text: dict[int, int] = {}
     articles: set[int] = set()
+    longest = 0
     for e in reversed(elements):
         if e.dropped:
             continue
         own = 0 if e.tag == "a" else sum(len(p.strip()) for p in e.parts if isinstance(p, str))
         text[id(e)] = text.get(id(e), 0) + own
+        if e.tag in ("article", "main"):
+            longest = max(longest, text[id(e)])
         if e.parent is not None:
             text[id(e.parent)] = text.get(id(e.parent), 0) + (text[id(e)] if e.tag != "a" else 0)
             if e.tag in ("article", "main") or id(e) in articles:
@@ -115,7 +120,7 @@ def _drop_doubtful(elements: list[Element]) -> None:
             within = _inside(e.parent, {"article", "main"})
             little = text[id(e)] < LITTLE_TEXT * text[id(elements[0])]
             # Beside an article nothing doubtful is the article; within one, smaller articles are teasers.
-            beside = not within and id(elements[0]) in articles
+            beside = not within and longest > TEASER_TEXT * text[id(elements[0])]
             e.dropped = (little or beside) and (within or id(e) not in articles)
 
 
