@@ -51,22 +51,25 @@ def skew_join(
     hot_keys: Sequence | None = None,
     salts: int | None = None,
     extra: Column | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_key == right_key`` (NULL never matches),
     salting ``hot_keys``.  ``how`` is any join type that keeps at most the left side's
     columns and rows of the right side: left, inner, left_semi or left_anti.  Column
     names of the two sides must not clash.  ``extra`` adds a further join condition,
-    such as a date range."""
+    such as a date range.  Hot rows are spread by a hash of the ``spread_by`` columns, by default all; naming a few
+    lets the scan leave out the rest."""
     salts = default_salts(left) if salts is None else salts
     hot = list(hot_keys or [])
+    spread_by = list(spread_by or left.columns)
     left = left.withColumn("_jk", left_key)
     right = right.withColumn("_rjk", right_key)
     # Rows whose key is hot, or NULL (it never matches, but all NULLs would hash to one
-    # task), are spread over sub-keys by a hash of the whole row: repeatable on retry.
+    # task), are spread over sub-keys by a hash of the row: repeatable on retry.
     spread_it = F.col("_jk").isNull()
     if hot:
         spread_it = spread_it | F.col("_jk").isin(hot)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)).cast("int")
     left = left.withColumn("_js", F.when(spread_it, spread).otherwise(F.lit(0)))
     if hot:
         copies = F.when(F.col("_rjk").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
@@ -97,6 +100,7 @@ def lookup_join(
     max_broadcast_rows: int = BROADCAST_ROWS,
     extra: Column | None = None,
     require_unique: bool = False,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup table.  When the lookup side's row count is known
     and at most ``max_broadcast_rows`` it is broadcast, so the large side is never
@@ -116,7 +120,7 @@ def lookup_join(
         return joined.drop(*[h for h in ("_jk", "_rjk") if h in joined.columns])
     if hot_keys is None:
         hot_keys = frequent_values(left, {"k": left_key})["k"]
-    return skew_join(left, right, left_key, right_key, how, hot_keys=hot_keys, extra=extra)
+    return skew_join(left, right, left_key, right_key, how, hot_keys=hot_keys, extra=extra, spread_by=spread_by)
 
 
 def check_unique_keys(df: DataFrame, key: Column) -> None:

@@ -21,8 +21,9 @@ from strata.operators.joins import BROADCAST_ROWS, frequent_values, lookup_join,
 from strata.operators.keys import assign_surrogate_key, materialize
 from strata.plans.silver import CLEANED_TABLES_SQL, clean_all
 from strata.schemas import GOLD
-from strata.session import AsOf, resolve_as_of
+from strata.session import AsOf, new_run_id, resolve_as_of
 from strata.sources.tables import read_raw_tables
+from strata.sources.warehouse import Staged, Warehouse
 
 
 def _conform(df: DataFrame, relation: str) -> DataFrame:
@@ -107,6 +108,10 @@ def dim_product_and_rows(products: DataFrame, categories: DataFrame, case_sensit
     return _conform(assign_surrogate_key(rows, ["product_start_date", "product_id"], "product_key", rows=n), "dim_product"), n
 
 
+#: Columns that spread the lines of a hot product or customer over tasks; every use of the lines reads them anyway.
+LINE_COLUMNS = ("sls_ord_num", "sls_order_dt")
+
+
 def lookup_product_key(
     sales: DataFrame,
     dim_product: DataFrame,
@@ -129,6 +134,7 @@ def lookup_product_key(
         right_rows=rows,
         hot_keys=hot_keys,
         require_unique=require_unique,
+        spread_by=LINE_COLUMNS,
     )
     return out.drop("_p_number")
 
@@ -139,7 +145,7 @@ def lookup_customer_key(
     """Order lines with the surrogate key of their customer id."""
     cust = dim_customer.select(F.col("customer_id").alias("_c_id"), "customer_key")
     out = lookup_join(
-        sales, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", right_rows=rows, hot_keys=hot_keys, require_unique=require_unique
+        sales, cust, F.col("sls_cust_id"), F.col("_c_id"), "left", right_rows=rows, hot_keys=hot_keys, require_unique=require_unique, spread_by=LINE_COLUMNS
     )
     return out.drop("_c_id")
 
@@ -213,42 +219,51 @@ def star_from_raw(spark: SparkSession, source_dir: str, as_of=None) -> Star:
     return build_star(clean_all(read_raw_tables(spark, source_dir), as_of), as_of)
 
 
-def publish_views(star: Star) -> None:
-    """Publish the three star relations as session views named after them."""
-    for name, df in star.relations().items():
-        df.createOrReplaceTempView(name)
+def publish(warehouse: Warehouse, relations: dict[str, DataFrame]) -> None:
+    """Store relations of the star, committed together, and publish them as ``gold.<name>`` and as session views.  A new
+    fact holds no appended files yet, so their list goes with the old one."""
+    run_id = new_run_id()
+    staged = [Staged(name, warehouse.write("gold", name, df, run_id)) for name, df in relations.items()]
+    if "fact_sale" in relations:
+        staged.append(Staged("appended_files", None))
+    warehouse.commit_staged("gold", staged, run_id)
+    warehouse.publish_views("gold", list(relations))
+    warehouse.register_catalog(("gold",))
 
 
-def dim_customer(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Customer dimension from the raw tables of ``source_dir``, published as a view."""
-    as_of = resolve_as_of(as_of)
-    silver = clean_all(read_raw_tables(spark, source_dir), as_of)
-    dim = build_dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    dim.createOrReplaceTempView("dim_customer")
-    return dim
+def customer_dimension(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Customer dimension from the raw tables of ``source_dir``."""
+    silver = clean_all(read_raw_tables(spark, source_dir), resolve_as_of(as_of))
+    return build_dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
 
 
-def dim_product(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Product dimension from the raw tables of ``source_dir``, published as a view."""
-    as_of = resolve_as_of(as_of)
-    silver = clean_all(read_raw_tables(spark, source_dir), as_of)
-    dim = build_dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    dim.createOrReplaceTempView("dim_product")
-    return dim
+def dim_customer(spark: SparkSession, source_dir: str, as_of=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Customer dimension from the raw tables of ``source_dir``, published as ``gold.dim_customer``."""
+    warehouse = warehouse or Warehouse.fresh(spark, "dim_customer")
+    publish(warehouse, {"dim_customer": customer_dimension(spark, source_dir, as_of)})
+    return warehouse.read("gold", "dim_customer", GOLD["dim_customer"])
 
 
-def fact_sale(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Sales fact from the raw tables of ``source_dir``; the three star relations are
-    published as views together."""
-    star = star_from_raw(spark, source_dir, as_of)
-    publish_views(star)
-    return star.fact_sale
+def dim_product(spark: SparkSession, source_dir: str, as_of=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Product dimension from the raw tables of ``source_dir``, published as ``gold.dim_product``."""
+    warehouse = warehouse or Warehouse.fresh(spark, "dim_product")
+    silver = clean_all(read_raw_tables(spark, source_dir), resolve_as_of(as_of))
+    publish(warehouse, {"dim_product": build_dim_product(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])})
+    return warehouse.read("gold", "dim_product", GOLD["dim_product"])
+
+
+def fact_sale(spark: SparkSession, source_dir: str, as_of=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Sales fact from the raw tables of ``source_dir``, published under ``gold`` together with the dimensions that
+    its keys refer to."""
+    warehouse = warehouse or Warehouse.fresh(spark, "fact_sale")
+    publish(warehouse, star_from_raw(spark, source_dir, as_of).relations())
+    return warehouse.read("gold", "fact_sale", GOLD["fact_sale"])
 
 
 def customers_by_country_gender(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """How many distinct customers there are per country and gender of the customer
     dimension (NULL country is its own group)."""
-    dim = dim_customer(spark, source_dir, as_of)
+    dim = customer_dimension(spark, source_dir, as_of)
     return dim.groupBy("country", "gender").agg(F.countDistinct("customer_id").cast("long").alias("customers"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.keys import materialize
-from strata.plans.gold import build_star
+from strata.plans.gold import build_star, publish
 from strata.plans.quality import check_sales_dates
 from strata.plans.silver import CLEANERS, clean_all
 from strata.schemas import RAW, RAW_TABLES, RUN_LOG, SILVER, STAR_RELATIONS
@@ -24,7 +24,7 @@ from strata.session import new_run_id, resolve_as_of
 from strata.sources.csv_files import FEED_FILES, read_csv_lines, rejected_lines
 from strata.sources.landing import MAX_BAD_LINES, accepted_rows, checked_lines, read_feed, typed_columns
 from strata.sources.tables import read_landing, read_raw_tables
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Staged, Warehouse
 
 def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -42,6 +42,7 @@ def load_silver_into(warehouse: Warehouse, raw: dict[str, DataFrame], as_of=None
         check_sales_dates(raw["crm_sales_details"])
     as_of = resolve_as_of(as_of)
     warehouse.replace("silver", silver_from(raw, as_of))
+    warehouse.register_catalog(("silver",))
     return _row_counts(warehouse, "silver", RAW_TABLES, "table_name")
 
 
@@ -63,9 +64,7 @@ def publish_gold_into(warehouse: Warehouse, silver: dict[str, DataFrame], as_of=
     """Write the two dimensions and the fact and commit them as one set, so fact keys
     always refer to the dimension rows published with them; publish them as views."""
     star = build_star(silver, resolve_as_of(as_of))
-    warehouse.replace("gold", star.relations())
-    warehouse.publish_views("gold", list(STAR_RELATIONS))
-    warehouse.register_catalog(("gold",))
+    publish(warehouse, star.relations())
     return _row_counts(warehouse, "gold", STAR_RELATIONS, "relation")
 
 
@@ -196,8 +195,9 @@ def refresh_layers(warehouse: Warehouse, feed_rows: Callable[[str], DataFrame],
         try:
             star = build_star(silver_tables, as_of)
             written = {n: warehouse.write_counted("gold", n, df, run_id) for n, df in star.relations().items()}
-            warehouse.commit("gold", {n: w[0] for n, w in written.items()}, run_id)
+            warehouse.commit_staged("gold", [*[Staged(n, w[0]) for n, w in written.items()], Staged("appended_files", None)], run_id)
             warehouse.publish_views("gold", list(STAR_RELATIONS))
+            warehouse.register_catalog()
             for n in STAR_RELATIONS:
                 log.add("gold", n, "succeeded", written[n][1], started, _now())
         except Exception as exc:  # the three relations are published together or not at all

@@ -12,35 +12,19 @@ from pyspark.sql import types as T
 
 from strata.schemas import MAX_TEXT, RAW, SILVER
 from strata.session import run_folder
+from strata.sources.catalog import column_list, declared_type, replace_relation
 from strata.sources.tables import read_raw
 
 LAYERS = {"bronze": RAW, "silver": SILVER}
 
 
-def declared_type(field: T.StructField) -> str:
-    """SQL type of a stored column."""
-    return f"varchar({MAX_TEXT})" if isinstance(field.dataType, T.StringType) else field.dataType.simpleString()
-
-
-def _unregister(spark: SparkSession, name: str) -> None:
-    """Drop a view or table from the catalog.  Tables made here lie at a location of their own,
-    so dropping one deletes no files; a table whose files would go is refused."""
-    if not spark.catalog.tableExists(name):
-        return
-    kind = spark.catalog.getTable(name).tableType
-    if kind == "MANAGED":
-        raise ValueError(f"{name} is a managed table; dropping it would delete its files")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-
-
 def declare_layer_tables(spark: SparkSession, root: str) -> None:
     """Create the twelve empty tables under ``root``, in place of earlier ones of their names."""
     for layer, schemas in LAYERS.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for table, schema in schemas.items():
-            _unregister(spark, f"{layer}.{table}")
-            columns = ", ".join(f"{f.name} {declared_type(f)}" for f in schema.fields)
-            spark.sql(f"CREATE TABLE {layer}.{table} ({columns}) USING parquet LOCATION '{root}/{layer}/{table}'")
+            name = f"{layer}.{table}"
+            replace_relation(spark, name, f"CREATE TABLE {name} ({column_list(schema)}) USING parquet LOCATION '{root}/{layer}/{table}'")
 
 
 def count_misfits(raw: DataFrame) -> dict[str, int]:

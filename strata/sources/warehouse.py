@@ -7,20 +7,34 @@ the new folders.  Readers take, per table, the folder of the latest commit, so a
 step that fails half-way leaves the previous tables in place, and tables
 committed together (the star's dimensions and fact) are always read together.
 
+A table may be stored in named parts, such as one per month.  Each part then has its own folders, and a job that changes a
+few parts writes and commits only those; the files of all others stay as they are.
+
+Text written to a table with a declared schema must fit the declared width, as an insert into the table of that
+name in the catalog must.
+
 A ``Warehouse`` object reads the manifest once and then adds its own commits to
 that copy; call :meth:`refresh` to see commits made by other writers since.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.schemas import RAW, SILVER
 from strata.session import new_run_id, run_folder
+from strata.sources.catalog import column_list, fitting, replace_relation
+
+#: Tables whose column types and text widths are declared.
+DECLARED = {"bronze": RAW, "silver": SILVER}
+PART = "stored_part"
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -30,10 +44,21 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("op", T.StringType()),
+        T.StructField("part", T.StringType()),
     ]
 )
 
 
+class Staged(NamedTuple):
+    """A written folder that is not committed yet.  ``op`` is ``replace`` (the folder becomes the whole table or, with
+    ``part``, that part of it) or ``append``.  Without a ``path`` the table or part is removed."""
+
+    table: str
+    path: str | None
+    op: str = "replace"
+    part: str | None = None
+
+
 class Warehouse:
     """Tables of the bronze, silver and gold layers under one root folder."""
 
@@ -67,6 +92,9 @@ class Warehouse:
     ) -> tuple[str, int]:
         """Write one table version and return its folder and row count, counted while
         writing (an observation), so no second pass reads the rows back."""
+        declared = DECLARED.get(layer, {}).get(table)
+        if declared is not None:
+            df = fitting(df, declared)
         path = self.folder(layer, table, run_id)
         seen = Observation(f"rows_{layer}_{table}_{run_id}".replace("-", "_").replace("/", "_"))
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -79,8 +107,12 @@ class Warehouse:
         """Make table versions visible, all in one manifest file.  ``op`` is
         ``replace`` (the folder becomes the whole table) or ``append`` (the folder is
         added to the table's current folders)."""
+        self.commit_staged(layer, [Staged(t, p, op) for t, p in paths.items()], run_id)
+
+    def commit_staged(self, layer: str, staged: Iterable[Staged], run_id: str) -> None:
+        """Make written folders of several tables and parts visible, all in one manifest file."""
         now = datetime.now(timezone.utc)
-        rows = [(layer, t, p, run_id, now, op) for t, p in paths.items()]
+        rows = [(layer, s.table, s.path, run_id, now, s.op, s.part) for s in staged]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest)
         if self._manifest_rows is not None:
             self._manifest_rows.extend(rows)
@@ -99,6 +131,23 @@ class Warehouse:
         self.commit(layer, paths, run_id)
         return paths
 
+    def stage_parts(self, layer: str, table: str, df: DataFrame, part: Column, run_id: str, op: str = "replace") -> list[Staged]:
+        """Write the rows of ``df`` to one folder for each value of ``part``, a text of letters, digits and dashes."""
+        declared = DECLARED.get(layer, {}).get(table)
+        if declared is not None:
+            df = fitting(df, declared)
+        path = self.folder(layer, table, run_id)
+        # Rebalancing puts few parts in each task, yet splits a large part over several.
+        df.withColumn(PART, part).hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
+        written = self.spark.read.schema(df.schema.add(PART, "string")).parquet(path)
+        names = [r[0] for r in written.select(PART).distinct().collect()]
+        return [Staged(table, f"{path}/{PART}={name}", op, name) for name in sorted(names)]
+
+    def replace_by_parts(self, layer: str, table: str, df: DataFrame, part: Column) -> None:
+        """Replace a table by one stored in parts."""
+        run_id = new_run_id()
+        self.commit_staged(layer, [Staged(table, None), *self.stage_parts(layer, table, df, part, run_id)], run_id)
+
     def _entries(self, layer: str) -> list[tuple]:
         if self._manifest_rows is None:
             try:
@@ -109,19 +158,38 @@ class Warehouse:
                 self._manifest_rows = []
         return [r for r in self._manifest_rows if r[0] == layer]
 
-    def parts(self, layer: str) -> dict[str, list[str]]:
-        """Committed folders of every table of a layer: the latest replacement and every
-        append committed after it."""
-        out: dict[str, list[str]] = {}
-        # Commit times read back are naive local times, local ones are aware: compare
-        # them as instants.
-        for _, table, path, run_id, committed_at, op in sorted(self._entries(layer), key=lambda e: (e[4].timestamp(), e[3])):
-            if (op or "replace") == "replace":
-                out[table] = [path]
-            else:
-                out.setdefault(table, []).append(path)
+    def _folders(self, layer: str) -> dict[str, dict[str | None, list[str]]]:
+        """Committed folders by table and part; rows outside any part are under None."""
+        out: dict[str, dict[str | None, list[str]]] = {}
+        # Commit times read back are naive local times, local ones are aware: compare them as instants.  Within a
+        # commit, a table is replaced before its new parts are added.
+        entries = sorted(self._entries(layer), key=lambda e: (e[4].timestamp(), e[3], e[6] is not None))
+        for _, table, path, _, _, op, part in entries:
+            if op == "append":
+                out.setdefault(table, {}).setdefault(part, []).append(path)
+                continue
+            if part is None:
+                out[table] = {}
+            out.setdefault(table, {}).pop(part, None)
+            if path:
+                out[table][part] = [path]
         return out
 
+    def parts(self, layer: str) -> dict[str, list[str]]:
+        """Committed folders of every table of a layer."""
+        tables = {table: [p for paths in by_part.values() for p in paths] for table, by_part in self._folders(layer).items()}
+        return {table: paths for table, paths in tables.items() if paths}
+
+    def part_folders(self, layer: str, table: str) -> dict[str | None, list[str]]:
+        """Committed folders of a table by part."""
+        return self._folders(layer).get(table, {})
+
+    def read_parts(self, layer: str, table: str, names: Iterable[str], schema: T.StructType) -> DataFrame:
+        """The rows of some parts of a table; parts that do not exist have none."""
+        folders = self.part_folders(layer, table)
+        paths = [p for name in names for p in folders.get(name, [])]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def current(self, layer: str) -> dict[str, str]:
         """Latest replacement folder of every table of a layer."""
         return {t: paths[0] for t, paths in self.parts(layer).items()}
@@ -146,17 +214,20 @@ class Warehouse:
                 self.read(layer, name).createOrReplaceTempView(name)
 
     def register_catalog(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> list[str]:
-        """Expose the committed tables as ``<layer>.<table>`` in the session catalog: one
-        database per layer and one view per table over its current folders.  Re-run
-        after each commit to move the views to the new versions."""
+        """Expose the committed tables as ``<layer>.<table>`` in the session catalog, in place of what had those names.  A table
+        with a declared schema is registered with it, so that inserts are checked; others become views over their current
+        folders.  Run it again after a commit to move the names to the new versions."""
         names = []
         for layer in layers:
             parts = self.parts(layer)
-            if not parts:
-                continue
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            if parts:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             for table, paths in parts.items():
-                body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
-                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {body}")
-                names.append(f"{layer}.{table}")
+                name, declared = f"{layer}.{table}", DECLARED.get(layer, {}).get(table)
+                if declared is not None and len(paths) == 1 and self.read(layer, table).columns == declared.names:
+                    replace_relation(self.spark, name, f"CREATE TABLE {name} ({column_list(declared)}) USING parquet LOCATION '{paths[0]}'")
+                else:
+                    body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+                    replace_relation(self.spark, name, f"CREATE VIEW {name} AS {body}")
+                names.append(name)
         return names

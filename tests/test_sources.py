@@ -3,13 +3,14 @@ lines, and the session catalog over the warehouse."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import pipeline
+from strata.plans import gold, pipeline
 from strata.schemas import RAW, RAW_TABLES
-from strata.sources import csv_files
+from strata.sources import csv_files, layer_tables
 from strata.sources.tables import read_raw_tables
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Staged, Warehouse
 from tests.conftest import assert_same_rows
 
 
@@ -53,3 +54,47 @@ def test_catalog_views_follow_commits(spark, sf001):
     names = wh.register_catalog()
     assert "silver.crm_sales_details" in names
     assert spark.table("silver.crm_sales_details").count() == wh.read("silver", "crm_sales_details").count()
+
+
+def test_declared_tables_and_committed_tables_share_the_catalog(spark, odd_dir):
+    layer_tables.create_layer_tables(spark, odd_dir)
+    wh = Warehouse.fresh(spark, "test_catalog_order")
+    pipeline.load_silver(spark, odd_dir, warehouse=wh)
+    assert spark.table("silver.crm_cust_info").count() == wh.read("silver", "crm_cust_info").count()
+    # The committed table keeps its declared widths: a longer text is refused.
+    with pytest.raises(Exception, match="LENGTH_LIMITATION|length"):
+        spark.sql("INSERT INTO silver.erp_px_cat_g1v2 SELECT repeat('x', 51), 'a', 'b', 'c', now()")
+    layer_tables.create_layer_tables(spark, odd_dir)
+    assert spark.table("silver.crm_cust_info").count() == 0
+
+
+def test_star_is_readable_under_gold(spark, odd_dir):
+    fact = gold.fact_sale(spark, odd_dir)
+    assert spark.table("gold.fact_sale").count() == fact.count()
+    for query, name in ((gold.dim_customer, "gold.dim_customer"), (gold.dim_product, "gold.dim_product")):
+        assert spark.table(name).count() == query(spark, odd_dir).count()
+
+
+def test_load_refuses_text_wider_than_declared(spark):
+    wh = Warehouse.fresh(spark, "test_width")
+    row = lambda text: spark.createDataFrame([(text, "a", "b", "Yes")], RAW["erp_px_cat_g1v2"])
+    wh.replace("bronze", {"erp_px_cat_g1v2": row("x" * 50 + "  ")})
+    assert wh.read("bronze", "erp_px_cat_g1v2").first()["id"] == "x" * 50
+    with pytest.raises(Exception, match="wider than 50"):
+        wh.replace("bronze", {"erp_px_cat_g1v2": row("x" * 51)})
+    assert wh.read("bronze", "erp_px_cat_g1v2").first()["id"] == "x" * 50
+
+
+def test_parts_are_replaced_appended_and_removed(spark):
+    wh = Warehouse.fresh(spark, "test_named_parts")
+    frame = lambda *values: spark.createDataFrame([(v,) for v in values], "n int")
+    part = F.concat(F.lit("p"), F.col("n") % 3)
+    wh.replace_by_parts("gold", "numbers", frame(*range(9)), part)
+    old = wh.part_folders("gold", "numbers")
+    run = "run-b"
+    wh.commit_staged("gold", [*wh.stage_parts("gold", "numbers", frame(30), part, run), Staged("numbers", None, part="p1")], run)
+    wh.commit_staged("gold", wh.stage_parts("gold", "numbers", frame(32), part, "run-c", op="append"), "run-c")
+    for store in (wh, Warehouse(spark, wh.root)):
+        assert sorted(r.n for r in store.read("gold", "numbers").collect()) == [2, 5, 8, 30, 32]
+        assert store.part_folders("gold", "numbers")["p2"][0] == old["p2"][0]
+        assert sorted(r.n for r in store.read_parts("gold", "numbers", ["p0", "p1"], frame().schema).collect()) == [30]
