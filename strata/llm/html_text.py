@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,11 +24,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.storage import map_batches
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
-    re.DOTALL,
-)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.DOTALL)
+#: What may end a tag, or open a quoted value in which nothing ends it.
+IN_TAG = re.compile(r""">|=\s*(["'])""")
 NAME = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -58,6 +57,7 @@ UNWANTED = re.compile(
 LITTLE_TEXT = 0.25
 #: An article element with less than this share of it is a teaser for another page.
 TEASER_TEXT = 0.1
+ARTICLES = ("article", "main")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WANTED = re.compile(r"article|body|content|entry|main|page|post|story|text", re.IGNORECASE)
 
@@ -65,12 +65,14 @@ WANTED = re.compile(r"article|body|content|entry|main|page|post|story|text", re.
 class Element:
     """One element of the page: ``parts`` are its texts and child elements in page order."""
 
-    __slots__ = ("tag", "name", "parent", "parts", "dropped", "doubtful", "points")
+    __slots__ = ("tag", "name", "parent", "parts", "dropped", "doubtful", "points", "within")
 
     def __init__(self, tag: str, name: str = "", parent: Element | None = None, dropped: bool = False, doubtful: bool = False):
         self.tag, self.name, self.parent, self.dropped, self.doubtful = tag, name, parent, dropped, doubtful
         self.parts: list[str | Element] = []
         self.points: float | None = None
+        #: Whether it stands in an article.
+        self.within = parent is not None and (parent.within or parent.tag in ARTICLES)
 
 
 def _judged(tag: str, attributes: str, parent: Element) -> tuple[str, bool, bool]:
@@ -81,22 +83,15 @@ def _judged(tag: str, attributes: str, parent: Element) -> tuple[str, bool, bool
     name = " ".join(found.get(k, "") for k in ("class", "id", "role")).strip()
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
     # A header inside the article holds its title; a page's header does not.
-    page_header = tag == "header" and not _inside(parent, {"article", "main"})
+    within = parent.within or parent.tag in ARTICLES
+    page_header = tag == "header" and not within
     # Ids of headings, and of sections of an article, are made from their titles.
-    titled = tag in HEADINGS or (tag == "section" and _inside(parent, {"article", "main"}))
+    titled = tag in HEADINGS or (tag == "section" and within)
     judged = " ".join(found.get(k, "") for k in ("class", "role")) if titled else name
     doubtful = tag == "form" or (tag not in ("article", "main") and bool(UNWANTED.search(judged)))
     return name, hidden or page_header, doubtful
 
 
-def _inside(element: Element | None, tags: set[str]) -> bool:
-    while element is not None:
-        if element.tag in tags:
-            return True
-        element = element.parent
-    return False
-
-
 def _drop_doubtful(elements: list[Element]) -> None:
     """Drop the doubtful ones of ``elements`` (parents first) that hold no article and little of the page's text."""
     if not any(e.doubtful for e in elements):
@@ -117,28 +112,52 @@ def _drop_doubtful(elements: list[Element]) -> None:
                 articles.add(id(e.parent))
     for e in elements:
         if e.doubtful and not e.dropped:
-            within = _inside(e.parent, {"article", "main"})
+            within = e.within
             little = text[id(e)] < LITTLE_TEXT * text[id(elements[0])]
             # Beside an article nothing doubtful is the article; within one, smaller articles are teasers.
             beside = not within and longest > TEASER_TEXT * text[id(elements[0])]
             e.dropped = (little or beside) and (within or id(e) not in articles)
 
 
-def parse(page: str) -> Element:
-    """Element tree of a page; what is dropped stays in it, marked."""
+def _tag_end(page: str, position: int, quotes: set[str]) -> int:
+    """Where a tag ends whose name ends at ``position``, or -1.  Only a quote after an equals sign opens a value.  ``quotes`` are those
+    with a partner later in the page; one without is an ordinary character, and so are all once a tag would have
+    no end for them.  So no page is searched to its end more than a few times."""
+    at = position
+    while match := IN_TAG.search(page, at):
+        quote, at = match[1], match.end()
+        if quote is None:
+            return at
+        if quote in quotes:
+            closing = page.find(quote, at)
+            if closing < 0:
+                quotes.discard(quote)
+            else:
+                at = closing + 1
+    quotes.clear()
+    return page.find(">", position) + 1 or -1
+
+
+def parse(page: str) -> list[Element]:
+    """Elements of a page, each after the one that holds it; what is dropped stays among them, marked."""
     top = at = Element("html")
     elements = [top]
     position, end = 0, len(page)
+    quotes = {'"', "'"}
+    opened: Counter[str] = Counter()
 
     def close(tags: set[str], scopes: set[str]) -> None:
         nonlocal at
+        if not any(opened[tag] for tag in tags):
+            return
         found = at
         while found.parent is not None and found.tag not in tags:
             if found.tag in scopes:
                 return
             found = found.parent
-        if found.parent is not None:
-            at = found.parent
+        while found.parent is not None and at is not found.parent:
+            opened[at.tag] -= 1
+            at = at.parent
 
     while position < end:
         match = TOKEN.search(page, position)
@@ -148,10 +167,13 @@ def parse(page: str) -> Element:
         if match.start() > position:
             at.parts.append(page[position : match.start()])
         position = match.end()
-        closing, tag, attributes = match.groups()
+        closing, tag = match.groups()
         if tag is None:
             continue
-        tag = tag.lower()
+        position = _tag_end(page, match.end(), quotes)
+        if position < 0:  # the page ends within this tag
+            break
+        tag, attributes = tag.lower(), page[match.end() : position - 1]
         if closing:
             if tag == "br":
                 at.parts.append(" ")
@@ -167,20 +189,21 @@ def parse(page: str) -> Element:
         if tag in VOID:
             at.parts.append(Element(tag, parent=at) if tag == "hr" else " " if tag == "br" else "")
             continue
-        name, dropped, doubtful = _judged(tag, attributes or "", at)
+        name, dropped, doubtful = _judged(tag, attributes, at)
         child = Element(tag, name, at, dropped, doubtful)
         elements.append(child)
         at.parts.append(child)
         if tag in RAW:
             stop = re.compile(rf"</{tag}\s*[^>]*>", re.IGNORECASE).search(page, position)
             position = stop.end() if stop else end
-        elif not (attributes or "").rstrip().endswith("/") or tag in BLOCKS or tag == "a":
+        elif not attributes.rstrip().endswith("/") or tag in BLOCKS or tag == "a":
+            opened[tag] += 1
             at = child
     _drop_doubtful(elements)
-    return top
+    return elements
 
 
-def _blocks(element: Element, links: bool = True) -> list[str]:
+def _blocks(element: Element) -> list[str]:
     """Texts of the blocks under an element, white space made single."""
     blocks: list[str] = []
     run: list[str] = []
@@ -201,7 +224,7 @@ def _blocks(element: Element, links: bool = True) -> list[str]:
             part = node.parts[k]
             if isinstance(part, str):
                 run.append(part)
-            elif not part.dropped and (links or part.tag != "a"):
+            elif not part.dropped:
                 # A first visit is told by 0, so later ones start at 1.
                 stack.append((part, 0))
         elif node.tag in BLOCKS:
@@ -210,18 +233,34 @@ def _blocks(element: Element, links: bool = True) -> list[str]:
     return blocks
 
 
-def _length(element: Element, links: bool = True) -> int:
-    return sum(map(len, _blocks(element, links)))
+class Measures:
+    """Length, commas and share of links of the text under each element, summed from the innermost ones up."""
 
+    def __init__(self, elements: list[Element]):
+        self.sums = {id(e): [0, 0, 0] for e in elements}
+        for e in reversed(elements):
+            if e.dropped:
+                continue
+            own = self.sums[id(e)]
+            for text in (p for p in e.parts if isinstance(p, str)):
+                own[0] += len(" ".join(text.split()))
+                own[1] += text.count(",")
+            if e.tag == "a":
+                own[2] = own[0]
+            if e.parent is not None:
+                for k, x in enumerate(own):
+                    self.sums[id(e.parent)][k] += x
 
-def _link_share(element: Element) -> float:
-    whole = _length(element)
-    return 1 - min(whole, _length(element, links=False)) / whole if whole else 0.0
+    def link_share(self, element: Element) -> float:
+        length, _, linked = self.sums[id(element)]
+        return linked / length if length else 0.0
 
 
 def main_blocks(page: str) -> list[str]:
     """Blocks of the page's article, in page order."""
-    top = parse(page)
+    elements = parse(page)
+    top = elements[0]
+    measures = Measures(elements)
     scored: list[Element] = []
     pending = [top]
     while pending:
@@ -230,20 +269,22 @@ def main_blocks(page: str) -> list[str]:
         pending += reversed(children)
         loose = any(isinstance(p, str) and p.strip() for p in node.parts)
         if node.tag in ("p", "pre", "blockquote", "td", "h1", "h2", "h3") or (loose and node.tag in BLOCKS | {"html"}):
-            own = " ".join(_blocks(node)) if node.tag not in ("div", "section", "article", "html") else "".join(p for p in node.parts if isinstance(p, str))
-            if not own.strip():
+            holds_blocks = node.tag in ("div", "section", "article", "html")
+            texts = [p for p in node.parts if isinstance(p, str)] if holds_blocks else []
+            length, commas = (sum(map(len, texts)), sum(t.count(",") for t in texts)) if holds_blocks else measures.sums[id(node)][:2]
+            if not length:
                 continue
-            points = 1 + own.count(",") + min(len(own) / 100, 3)
-            holder, share = (node.parent if node.tag not in ("div", "section", "article", "html") else node), 1.0
+            points = 1 + commas + min(length / 100, 3)
+            holder, share = (node if holds_blocks else node.parent), 1.0
             while holder is not None and share >= 0.125:
                 if holder.points is None:
-                    holder.points = 5.0 * (holder.tag in ("article", "main")) + 2.5 * bool(WANTED.search(holder.name))
+                    holder.points = 5.0 * (holder.tag in ARTICLES) + 2.5 * bool(WANTED.search(holder.name))
                     scored.append(holder)
                 holder.points += points * share
                 holder, share = holder.parent, share / 2
     if not scored:
         return _blocks(top)
-    value = {id(e): e.points * (1 - _link_share(e)) * (0.5 if e.doubtful else 1) for e in scored}
+    value = {id(e): e.points * (1 - measures.link_share(e)) * (0.5 if e.doubtful else 1) for e in scored}
     best = max(scored, key=lambda e: value[id(e)])
     # An element that holds the best one and is an article itself is the whole article.
     around = best.parent
@@ -262,7 +303,7 @@ def main_blocks(page: str) -> list[str]:
                 siblings.append(part)
             elif isinstance(part, Element) and not (part.dropped or part.doubtful):
                 good = value.get(id(part), 0) >= max(10, 0.2 * value[id(best)])
-                prose = part.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and _link_share(part) < 0.25
+                prose = part.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and measures.link_share(part) < 0.25
                 if good or prose:
                     siblings.append(part)
     return [block for part in siblings if isinstance(part, Element) for block in _blocks(part)]

@@ -47,6 +47,10 @@ def _letter_slots() -> np.ndarray:
     return slots
 
 
+#: Short texts are bundled at most so many at a time, which bounds a worker's memory.
+TEXTS_AT_ONCE = 1024
+
+
 class Profiler:
     """Turns texts into bundled vectors.  The letter vectors depend only on ``seed``."""
 
@@ -61,7 +65,7 @@ class Profiler:
 
     def vectors(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Unit-length vectors of the texts, a few at a time; zero for texts without letters."""
-        for _, data, bounds in text_runs(column):
+        for _, data, bounds in (run for at in range(0, len(column), TEXTS_AT_ONCE) for run in text_runs(column.slice(at, TEXTS_AT_ONCE))):
             points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype="<u4")
             begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
             slot = self.slots[np.minimum(points, 0xFFFF)]
@@ -70,10 +74,11 @@ class Profiler:
                 distinct, which = np.unique(points[beyond], return_inverse=True)
                 slot[beyond] = np.array([(_SLOTS - 1) * chr(point).isalpha() for point in distinct.tolist()])[which]
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(begins))
-            # One boundary mark stands between words and after each text; the rest goes.
-            slot, text = np.append(slot, 0), np.append(text, len(bounds) - 1)
+            # A boundary mark stands before and after each text and, of any number of other characters, one between words.
+            ends = np.stack([begins[:-1], begins[1:]], axis=1).ravel()
+            slot, text = np.insert(slot, ends, 0), np.insert(text, ends, np.repeat(np.arange(len(bounds) - 1), 2))
             keep = np.ones(len(slot), dtype=bool)
-            keep[1:] = (slot[1:] > 0) | (slot[:-1] > 0)
+            keep[1:] = (slot[1:] > 0) | (slot[:-1] > 0) | (text[1:] != text[:-1])
             slot, text = slot[keep], text[keep]
             total = len(bounds) - 1
             out = np.zeros((total, self.letters.shape[1]), dtype=np.float32)
@@ -86,11 +91,6 @@ class Profiler:
                 width = min(4096, len(unique) - at)
                 counts = np.bincount(owner[part] * width + which[part] - at, minlength=total * width)
                 out += counts.reshape(total, width).astype(np.float32) @ self._bound(unique[at : at + width])
-            # Texts of one or two letters have no full sequence; their letters stand for them.
-            short = np.flatnonzero(~out.any(axis=1))
-            for k in short:
-                own = slot[(text == k) & (slot > 0)]
-                out[k] = self.letters[own].sum(axis=0)
             norms = np.linalg.norm(out, axis=1, keepdims=True)
             yield out / np.where(norms > 0, norms, 1)
 
@@ -128,10 +128,14 @@ def learn_profiles(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple
             [pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))], ["lang", "vector"]
         )
 
-    # One vector per task and language of a bounded sample.
-    rows = map_batches(picked.select("lang", "text"), bundle, "lang string, vector array<double>").collect()
-    languages = sorted({r["lang"] for r in rows})
-    profiles = np.array([np.sum([r["vector"] for r in rows if r["lang"] == name], axis=0) for name in languages])
+    parts = map_batches(picked.select("lang", "text"), bundle, "lang string, vector array<double>")
+    # Tasks' vectors are summed before they reach the driver: one number per language and dimension.
+    sums = parts.select("lang", F.posexplode("vector").alias("at", "x")).groupBy("lang", "at").agg(F.sum("x").alias("x")).collect()
+    languages = sorted({r["lang"] for r in sums})
+    place = {name: k for k, name in enumerate(languages)}
+    profiles = np.zeros((len(languages), DIMENSIONS))
+    for r in sums:
+        profiles[place[r["lang"]], r["at"]] = r["x"]
     if not languages:
         return [], np.zeros((0, DIMENSIONS), dtype=np.float32)
     return languages, (profiles / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-12)).astype(np.float32)
