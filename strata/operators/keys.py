@@ -27,8 +27,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _running_total(df: DataFrame, order: Sequence[Column], amount: Column, name: str, rows: int, rows_per_bucket: int) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over all rows up to and including each one, in ``order``."""
+def running_total(
+    df: DataFrame, order: Sequence[Column], amount: Column, name: str, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, as_type: str = "long"
+) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all ``rows`` up to and including each one, in ``order``."""
     buckets = max(1, math.ceil(rows / rows_per_bucket))
     if buckets == 1:
         staged = df.withColumn("_range", F.lit(0))
@@ -40,7 +42,7 @@ def _running_total(df: DataFrame, order: Sequence[Column], amount: Column, name:
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = (F.col("_offset") + F.sum(amount).over(within)).cast("long")
+    total = (F.col("_offset") + F.sum(amount).over(within)).cast(as_type)
     return staged.join(F.broadcast(offsets), "_range").withColumn(name, total).drop("_range", "_offset")
 
 
@@ -64,7 +66,7 @@ def assign_surrogate_key(
         df = materialize(df)
         rows = df.count()
     order = [F.col(c).asc_nulls_first() for c in [*order_by, *[c for c in df.columns if c not in order_by]]]
-    numbered = _running_total(df, order, F.lit(1), name, rows, rows_per_bucket)
+    numbered = running_total(df, order, F.lit(1), name, rows, rows_per_bucket)
     return numbered.withColumn(name, F.col(name) + F.lit(start - 1).cast("long"))
 
 
@@ -86,7 +88,7 @@ def global_rank(
     counts = materialize(df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows")))
     known = counts.agg(F.count(F.lit(1)).alias("values"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows")).first()
     order = F.col("_value").desc_nulls_first() if descending else F.col("_value").asc_nulls_first()
-    summed = _running_total(counts, [order], F.col("_rows"), "_upto", known["values"], rows_per_bucket)
+    summed = running_total(counts, [order], F.col("_rows"), "_upto", known["values"], rows_per_bucket)
     ranks = summed.select("_value", (F.col("_upto") - F.col("_rows") + 1).cast("long").alias(name))
     if known["values"] <= BROADCAST_ROWS:
         ranks = F.broadcast(ranks)

@@ -8,9 +8,12 @@ manifest, so a failed step never leaves a half-replaced layer.  The run clock
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,15 +129,17 @@ def _step(log: RunLog, layer: str, table: str, work) -> bool:
 def run_full_refresh_into(warehouse: Warehouse, landing: DataFrame, as_of=None, raise_on_failure: bool = True) -> DataFrame:
     """Refresh every layer from landing lines; see :func:`refresh_layers`."""
     shared: list[DataFrame | None] = []
+    checking = Lock()
 
     def feed_rows(name: str) -> DataFrame:
         # All feeds share one check of the landing lines.  If the lines of one feed break it,
         # each feed is read on its own, so only that feed fails.
-        if not shared:
-            try:
-                shared.append(materialize(checked_lines(landing)))
-            except PySparkException:
-                shared.append(None)
+        with checking:
+            if not shared:
+                try:
+                    shared.append(materialize(checked_lines(landing)))
+                except PySparkException:
+                    shared.append(None)
         return read_feed(landing, name) if shared[0] is None else accepted_rows(shared[0], name).drop("arrived_at")
 
     return refresh_layers(warehouse, feed_rows, as_of, raise_on_failure)
@@ -156,38 +161,48 @@ def refresh_from_files(warehouse: Warehouse, folder: str, as_of=None, raise_on_f
     return refresh_layers(warehouse, feed_rows, as_of, raise_on_failure)
 
 
-def refresh_layers(warehouse: Warehouse, feed_rows: Callable[[str], DataFrame], as_of=None, raise_on_failure: bool = True) -> DataFrame:
+def refresh_layers(
+    warehouse: Warehouse, feed_rows: Callable[[str], DataFrame], as_of=None, raise_on_failure: bool = True, at_once: int = len(RAW_TABLES)
+) -> DataFrame:
     """Raw tables from ``feed_rows``, raw to cleaned tables, then the star; one log row
     per layer and table.  Each raw and cleaned table is committed on its own, so a
     failed table keeps its previous version; tables depending on a failed one are
-    skipped, and the run raises :class:`PipelineFailed` after writing its log."""
+    skipped, and the run raises :class:`PipelineFailed` after writing its log.
+
+    The tables do not depend on each other, so up to ``at_once`` of them load at the same time, each in a scheduler pool of its
+    own name: small tables then need not wait for a large one (with ``spark.scheduler.mode=FAIR`` they share the cluster
+    evenly)."""
     spark = warehouse.spark
     as_of = resolve_as_of(as_of)
     run_id = new_run_id()
     log = RunLog()
 
-    for name in RAW_TABLES:
-        def bronze(name=name):
-            # Built inside the step: planning may already read data (hot-key sketches).
-            path, rows = warehouse.write_counted("bronze", name, feed_rows(name), run_id)
-            warehouse.commit("bronze", {name: path}, run_id)
-            return rows
-
-        _step(log, "bronze", name, bronze)
-
-    for name in RAW_TABLES:
-        if log.status("bronze", name) != "succeeded":
-            log.add("silver", name, "skipped")
-            continue
-
-        def silver(name=name):
-            raw = warehouse.read("bronze", name, schema=RAW[name])
-            cleaned = _conform(CLEANERS[name](raw, as_of), SILVER[name])
-            path, rows = warehouse.write_counted("silver", name, cleaned, run_id)
-            warehouse.commit("silver", {name: path}, run_id)
-            return rows
-
-        _step(log, "silver", name, silver)
+    def bronze(name: str) -> int:
+        # Built inside the step: planning may already read data (hot-key sketches).
+        path, rows = warehouse.write_counted("bronze", name, feed_rows(name), run_id)
+        warehouse.commit("bronze", {name: path}, run_id)
+        return rows
+
+    def silver(name: str) -> int:
+        raw = warehouse.read("bronze", name, schema=RAW[name])
+        cleaned = _conform(CLEANERS[name](raw, as_of), SILVER[name])
+        path, rows = warehouse.write_counted("silver", name, cleaned, run_id)
+        warehouse.commit("silver", {name: path}, run_id)
+        return rows
+
+    def load(name: str) -> RunLog:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        own = RunLog()
+        if _step(own, "bronze", name, lambda: bronze(name)):
+            _step(own, "silver", name, lambda: silver(name))
+        else:
+            own.add("silver", name, "skipped")
+        return own
+
+    with ThreadPoolExecutor(at_once) as threads:
+        loads = [threads.submit(inheritable_thread_target(spark)(load), name) for name in RAW_TABLES]
+    entries = [entry for done in loads for entry in done.result().entries]
+    log.entries = sorted(entries, key=lambda entry: entry[0])  # bronze before silver, tables in order
 
     if all(log.status("silver", t) == "succeeded" for t in RAW_TABLES):
         silver_tables = {t: warehouse.read("silver", t, schema=SILVER[t]) for t in RAW_TABLES}

@@ -27,7 +27,7 @@ from strata.operators.cleanse import (
     strip_key_separators,
     trim_text,
 )
-from strata.operators.history import latest_per_key, validity_end
+from strata.operators.history import close_validity_ranges, latest_per_key, validity_end
 from strata.schemas import SILVER
 from strata.session import resolve_as_of
 
@@ -59,12 +59,13 @@ def product_version_end(raw_key: str = "prd_key", start: str = "prd_start_dt") -
     return validity_end(match_key(raw_key), start, tiebreak)
 
 
-def clean_products(raw: DataFrame, as_of=None) -> DataFrame:
+def clean_products(raw: DataFrame, as_of=None, ranges: int | None = None) -> DataFrame:
     """CRM product versions: rebuild every end date from the next version's start
     (grouped by the raw key, before it is split), split the category prefix from the
-    product number, default a missing cost to 0 and decode the product line."""
+    product number, default a missing cost to 0 and decode the product line.  Where one product or missing keys hold a large
+    share of the versions, ``ranges`` spreads them over that many tasks."""
     as_of = resolve_as_of(as_of)
-    df = raw.withColumn("prd_end_dt", product_version_end())
+    df = close_validity_ranges(raw, match_key("prd_key"), "prd_start_dt", "prd_end_dt", ranges)
     df = split_composite_key(df, "prd_key", "cat_id")
     df = fill_defaults(df, {"prd_cost": 0})
     df = decode_codes(df, "prd_line", PRODUCT_LINE)

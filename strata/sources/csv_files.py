@@ -62,7 +62,15 @@ def read_csv_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
         bad = ~field_ok(F.col(f"_v{i + 1}"), spec)
         reason = reason.when(bad, F.lit(REASONS[spec.kind]))
         position = position.when(bad, F.lit(i + 1))
-    return df.select("*", reason.alias("reason"), position.alias("field"))
+    # The CSV reader passes over blank lines, but they have too few fields like any other short line.
+    blank = spark.read.text(path).filter(~F.col("value").rlike(r"[^\x00-\x20]")).select(
+        *[F.lit(None).cast("string").alias(f"_v{i + 1}") for i in range(len(specs))],
+        F.col("value").alias(CORRUPT),
+        F.regexp_replace("_metadata.file_path", PART_OF_FILE, "$1").alias("file_name"),
+        F.lit("field_count").alias("reason"),
+        F.lit(None).cast("int").alias("field"),
+    )
+    return df.select("*", reason.alias("reason"), position.alias("field")).unionByName(blank)
 
 
 def rejected_lines(lines: DataFrame, feed: str) -> DataFrame:

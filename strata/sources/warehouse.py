@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -66,6 +67,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest_rows: list[tuple] | None = None
+        # Two appends to one folder at the same time would remove each other's unfinished files.
+        self._committing = Lock()
 
     def refresh(self) -> None:
         """Forget the manifest copy; the next read sees every writer's commits."""
@@ -113,9 +116,10 @@ class Warehouse:
         """Make written folders of several tables and parts visible, all in one manifest file."""
         now = datetime.now(timezone.utc)
         rows = [(layer, s.table, s.path, run_id, now, s.op, s.part) for s in staged]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest)
-        if self._manifest_rows is not None:
-            self._manifest_rows.extend(rows)
+        with self._committing:
+            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest)
+            if self._manifest_rows is not None:
+                self._manifest_rows.extend(rows)
 
     def append(self, layer: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
         """Add rows to a table as a new committed part; earlier parts are untouched."""
@@ -149,13 +153,14 @@ class Warehouse:
         self.commit_staged(layer, [Staged(table, None), *self.stage_parts(layer, table, df, part, run_id)], run_id)
 
     def _entries(self, layer: str) -> list[tuple]:
-        if self._manifest_rows is None:
-            try:
-                m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
-                # The manifest holds one small row per commit.
-                self._manifest_rows = [tuple(r) for r in m.collect()]
-            except AnalysisException:
-                self._manifest_rows = []
+        with self._committing:
+            if self._manifest_rows is None:
+                try:
+                    m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest)
+                    # The manifest holds one small row per commit.
+                    self._manifest_rows = [tuple(r) for r in m.collect()]
+                except AnalysisException:
+                    self._manifest_rows = []
         return [r for r in self._manifest_rows if r[0] == layer]
 
     def _folders(self, layer: str) -> dict[str, dict[str | None, list[str]]]:

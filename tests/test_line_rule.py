@@ -73,3 +73,16 @@ def test_line_rule_matches_plain_python(spark):
     assert len(got) == len(rows)
     for r in got:
         assert (r["reason"], r["field"]) == expected_failure(r["feed"], r["line"]), (r["feed"], r["line"])
+
+
+def test_blank_csv_lines_are_bad_lines(spark, tmp_path):
+    from strata.sources import csv_files
+
+    # Made-up category files: one with two blank lines, one with more than a file may have.
+    for name, blanks in (("few", 2), ("many", 12)):
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "part.csv").write_text("ID,CAT,SUBCAT,MAINTENANCE\nA,x,y,Yes\n" + "\n \r\n" * (blanks // 2) + "B,x,y,No\n")
+        lines = csv_files.read_csv_lines(spark, str(folder), "erp_px_cat_g1v2")
+        assert lines.filter("reason = 'field_count'").count() == blanks
+        assert csv_files.read_csv_feed(spark, str(folder), "erp_px_cat_g1v2").count() == (2 if blanks <= 10 else 0)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strata.operators import history
 from strata.operators.history import latest_per_key
 from strata.operators.joins import frequent_values, lookup_join, skew_join
 from strata.operators.keys import assign_surrogate_key, global_rank
+from tests.conftest import assert_same_rows
 
 
 def _rows(n=1500, seed=11):
@@ -81,3 +84,15 @@ def test_strict_date_parse_fails_on_impossible_dates(spark):
     with pytest.raises(Exception, match="impossible"):
         parse_int_dates(bad, ["d"], strict=True).collect()
     assert parse_int_dates(bad, ["d"]).collect()[0]["d"] is None
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_validity_ranges_cut_anywhere_equal_the_window(spark, ranges):
+    # Made-up versions: one key has most rows, some have no key or start, and some rows repeat.
+    start = dt.date(2024, 1, 1)
+    rows = [("hot" if i % 3 else None if i % 2 else f"k{i % 5}", start + dt.timedelta(days=i * 7 % 90) if i % 11 else None, i % 40, None) for i in range(300)]
+    versions = spark.createDataFrame(rows, "k string, start date, n int, stop date").repartition(5)
+    plain = history.close_validity_ranges(versions, F.col("k"), "start", "stop")
+    cut = history.close_validity_ranges(versions, F.col("k"), "start", "stop", ranges=ranges)
+    assert_same_rows(cut, [tuple(r) for r in plain.collect()])
+    assert cut.columns == versions.columns
