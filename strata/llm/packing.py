@@ -127,9 +127,9 @@ def pack_pieces(
     return map_batches(arrived, place, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Tokenise ``docs`` and pack them: one row per piece with its place."""
-    return pack_pieces(saved(token_pieces(docs, tokenizer), "token_pieces"))
+def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
+    """Tokenise ``docs`` and pack them: one row per piece with its place and, with ``with_ids``, its tokens."""
+    return pack_pieces(saved(token_pieces(docs, tokenizer, with_ids=with_ids), "token_pieces"))
 
 
 def default_tokenizer() -> str:
