@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, source folder) and returns a DataFrame.  ``run`` writes each
 stage's result to the cluster's shared folder and gives it to the next one, so a lost executor never
 costs more than the stage at hand.
+
+Documents without text, or with too few words, go in the first stage; a repeated row is an exact copy; a NULL source is a source
+of its own.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -40,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Places of all documents in training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    """Token ids of all documents and their places in training sequences."""
+    return pack_documents(docs, default_tokenizer(), with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
