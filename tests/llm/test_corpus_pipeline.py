@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -35,9 +36,10 @@ def test_packed_tokens_are_those_of_the_kept_documents(spark, tmp_path):
     encode = Tokenizer.from_file(corpus_pipeline.default_tokenizer()).encode
     # Mixing may cut one document of each source after a word.
     starts = {k: [t[: word.end()] for word in re.finditer(r"\S+", t)] for k, t, *_ in rows if t}
-    tokens = {k: {(*encode(t, add_special_tokens=False).ids, 1) for t in texts} for k, texts in starts.items()}
-    assert packed and all(tuple(r["ids"]) in tokens[r["doc_id"]] and r["start"] == 0 for r in packed)
-    assert sum(len(r["ids"]) == max(map(len, tokens[r["doc_id"]])) for r in packed) >= len(packed) - 4
+    tokens = {k: [[*encode(t, add_special_tokens=False).ids, 1] for t in texts] for k, texts in starts.items()}
+    sums = {k: {(len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for ids in every} for k, every in tokens.items()}
+    assert packed and all((r["length"], r["ids_crc32"]) in sums[r["doc_id"]] and r["start"] == 0 for r in packed)
+    assert sum(r["length"] == max(map(len, tokens[r["doc_id"]])) for r in packed) >= len(packed) - 4
     kept = {r["doc_id"] for r in packed}
     assert not kept & {14, 15, 16} and not {0, 12} <= kept and not {1, 13} <= kept
     places = {}
