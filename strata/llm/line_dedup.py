@@ -36,7 +36,9 @@ PART_LINES = 1024
 #: Up to so many lines are compared pair by pair, which is faster than an index over them.
 FEW_LINES = 8
 
-_HASHES = np.random.default_rng(11).integers(1, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+#: One hash function per band.
+_HASHES = np.random.default_rng(11).integers(1, 2**31, BANDS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+NO_SHINGLE = np.uint32(0xFFFFFFFF)
 
 
 def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,15 +82,22 @@ def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """Band keys of the lines ``data[starts:ends]``, one row per line."""
     raw = data.tobytes()
     ids, first, end = line_shingles([raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
-    # Half of each identifier is enough to order shingles, and is hashed faster.
-    ids = np.append((ids >> np.uint64(32)).astype(np.uint32), np.uint32(0))
-    # Shingles that run into the next line are left out with every other slice.
-    edges = np.stack([first, end], axis=1).ravel()
+    # Shingles are dealt to ``BAND_ROWS`` classes by one half of their identifier.  A band's rows are the lowest hashes of each
+    # class, so one hash function per band is enough.
+    dealt = ((ids & np.uint64(0xFFFFFFFF)) * np.uint64(BAND_ROWS) >> np.uint64(32)).astype(np.uint8)
+    ids = (ids >> np.uint64(32)).astype(np.uint32)
     keys = np.zeros((len(starts), BANDS), dtype=np.uint64)
-    for k, factor in enumerate(_HASHES):
-        lowest = np.minimum.reduceat(ids * factor, edges)[::2]
-        band = k // BAND_ROWS
-        keys[:, band] = mix64(keys[:, band] + lowest + np.uint64(band + 1))
+    for row in range(BAND_ROWS):
+        mine = np.append(dealt == row, False)
+        before = np.cumsum(mine, dtype=np.int64) - mine
+        members = np.append(ids[mine[:-1]], NO_SHINGLE)
+        # Shingles that run into the next line are left out with every other slice.
+        edges = np.stack([before[first], before[end]], axis=1)
+        missing = edges[:, 0] == edges[:, 1]
+        for band, factor in enumerate(_HASHES):
+            lowest = np.minimum.reduceat(members * factor, edges.ravel())[::2]
+            lowest[missing] = NO_SHINGLE
+            keys[:, band] = mix64(keys[:, band] + lowest + np.uint64(band + 1))
     return keys
 
 
