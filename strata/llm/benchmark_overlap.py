@@ -28,6 +28,8 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 #: Windows looked up without shuffling the documents' shingles: about 20 MB.
 BROADCAST_WINDOWS = 200_000
+#: Lists of items sent to every task.
+BROADCAST_ITEMS = 10_000
 
 CAPITALS = "".join(map(chr, range(65, 91)))
 #: ASCII characters that are no part of a word, once capitals are lower-cased.
@@ -118,10 +120,13 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Documents that hold the same windows share their items.
     held = F.array_join(F.transform("windows", lambda w: F.array_join(w, " ")), "\n")
     checked = saved(checked.withColumn("hit_id", F.when(F.col("n_hit") > 0, F.sha2(held, 256))), "checked_documents")
-    hit = checked.filter("n_hit > 0").select("hit_id", F.explode("windows").alias("seen")).distinct()
-    items = hit.join(windows, F.col("seen") == F.col("window")).groupBy(F.col("hit_id").alias("of_hit")).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    joined = checked.join(items, F.col("hit_id") == F.col("of_hit"), "left")
-    return joined.select("doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    hit, clean = checked.filter("hit_id IS NOT NULL"), checked.filter("hit_id IS NULL")
+    seen = hit.select("hit_id", F.explode("windows").alias("seen")).distinct()
+    items = seen.join(windows, F.col("seen") == F.col("window")).groupBy(F.col("hit_id").alias("of_hit")).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    items = saved(items, "hit_items")
+    named = lookup_join(hit, items, F.col("hit_id"), F.col("of_hit"), "inner", right_rows=items.count(), max_broadcast_rows=BROADCAST_ITEMS, spread_by=["doc_id"])
+    columns = ["doc_id", "n_words", "n_hit", "items"]
+    return named.select(*columns).unionByName(clean.withColumn("items", F.array().cast("array<string>")).select(*columns))
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
