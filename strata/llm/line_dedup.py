@@ -84,20 +84,22 @@ def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     ids, first, end = line_shingles([raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
     # Shingles are dealt to ``BAND_ROWS`` classes by one half of their identifier.  A band's rows are the lowest hashes of each
     # class, so one hash function per band is enough.
-    dealt = ((ids & np.uint64(0xFFFFFFFF)) * np.uint64(BAND_ROWS) >> np.uint64(32)).astype(np.uint8)
-    ids = (ids >> np.uint64(32)).astype(np.uint32)
+    sizes = end - first
+    inside = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    ids = ids[inside]
+    dealt = (ids & np.uint64(0xFFFFFFFF)) * np.uint64(BAND_ROWS) >> np.uint64(32)
+    cell = np.repeat(np.arange(len(starts)) * BAND_ROWS, sizes) + dealt.astype(np.int64)
+    cells = len(starts) * BAND_ROWS
+    order = np.argsort(cell.astype(np.min_scalar_type(cells)), kind="stable")
+    members = np.append((ids >> np.uint64(32)).astype(np.uint32)[order], NO_SHINGLE)
+    held = np.bincount(cell, minlength=cells)
+    edges = np.cumsum(held) - held
     keys = np.zeros((len(starts), BANDS), dtype=np.uint64)
-    for row in range(BAND_ROWS):
-        mine = np.append(dealt == row, False)
-        before = np.cumsum(mine, dtype=np.int64) - mine
-        members = np.append(ids[mine[:-1]], NO_SHINGLE)
-        # Shingles that run into the next line are left out with every other slice.
-        edges = np.stack([before[first], before[end]], axis=1)
-        missing = edges[:, 0] == edges[:, 1]
-        for band, factor in enumerate(_HASHES):
-            lowest = np.minimum.reduceat(members * factor, edges.ravel())[::2]
-            lowest[missing] = NO_SHINGLE
-            keys[:, band] = mix64(keys[:, band] + lowest + np.uint64(band + 1))
+    for band, factor in enumerate(_HASHES):
+        lowest = np.minimum.reduceat(members * factor, edges)
+        lowest[held == 0] = NO_SHINGLE
+        for row in range(BAND_ROWS):
+            keys[:, band] = mix64(keys[:, band] + lowest[row::BAND_ROWS] + np.uint64(band + 1))
     return keys
 
 
@@ -144,8 +146,10 @@ def _candidate_groups(lines: DataFrame) -> DataFrame:
     one group."""
     listed = lines.select("line_id", F.explode("bands").alias("band"))
     band = Window.partitionBy("band")
-    before = F.lag("line_id").over(band.orderBy("line_id"))
-    listed = listed.withColumn("before", before).filter("before IS NULL OR before != line_id")
+    ordered = band.orderBy("line_id")
+    listed = listed.select("*", F.lag("line_id").over(ordered).alias("before"), F.lead("line_id").over(ordered).alias("after"))
+    # Most lines are alone in their bands; they leave before the groups are described.
+    listed = listed.filter("before != line_id OR (before IS NULL AND after IS NOT NULL)")
     digest = F.struct(F.min("line_id").over(band), F.bit_xor(F.xxhash64("line_id")).over(band))
     listed = listed.select("line_id", F.count(F.lit(1)).over(band).alias("lines"), digest.alias("digest")).filter("lines > 1")
     return listed.select(F.xxhash64("digest", "lines").alias("line_group"), "lines", "line_id").distinct()
