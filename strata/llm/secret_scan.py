@@ -1,7 +1,7 @@
 """Find credentials in texts by fixed patterns and by learned formats.
 
 Three patterns find assigned values, access keys and long hexadecimal strings.  What they find is
-labelled by kind, and from at most ``TRAINING_STRINGS`` strings of each kind, picked over all documents, one automaton per kind is inferred: the strings form a
+labelled by kind, and from at most ``TRAINING_STRINGS`` strings of each kind, picked over all documents and none longer than ``TRAINING_CHARS``, one automaton per kind is inferred: the strings form a
 prefix tree over character classes, and states whose continuations do not differ statistically are merged.
 An automaton for ordinary long strings is inferred the same way.  Every other long string with letters and digits
 in any text is then scored by all automata; where a credential format explains it better than ordinary
@@ -37,6 +37,8 @@ KINDS = ("assign", "access", "hex", "format")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
 #: Strings per kind from which an automaton is inferred.
 TRAINING_STRINGS = 400
+#: Longest string to learn from.  Encoded files are longer than credentials and would fill the driver's memory; they are still scored.
+TRAINING_CHARS = 256
 #: Chance of taking two equal states for different ones.
 MERGE_ALPHA = 0.01
 END = "."
@@ -166,7 +168,7 @@ def learn_formats(docs: DataFrame, strings: int = TRAINING_STRINGS) -> dict[str,
                 spans = pattern_spans(text or "")
                 found |= {(KINDS[kind], value) for _, kind, _, value in spans}
                 found |= {("ordinary", value) for _, _, value in candidates(text or "", spans)}
-            rows = sorted(found)
+            rows = sorted((kind, value) for kind, value in found if len(value) <= TRAINING_CHARS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in rows], pa.string()), pa.array([v for _, v in rows], pa.string())], ["kind", "value"]
             )
