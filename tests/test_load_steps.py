@@ -114,3 +114,21 @@ def test_rank_of_a_value_that_half_the_rows_hold(spark):
     got = {(r["v"], r["r"]) for r in global_rank(df, "v", "r", rows_per_bucket=10).collect()}
     values = sorted(r["v"] for r in df.collect())
     assert got == {(v, values.index(v) + 1) for v in values}
+
+
+def _tables_with_long_name(spark, folder) -> str:
+    """Made-up raw tables of one row each; the product's name is longer than the declared width."""
+    day = dt.date(2024, 1, 1)
+    rows = {name: [tuple({"string": "AB-CD-E", "date": day}.get(f.dataType.typeName(), 1) for f in RAW[name].fields)] for name in RAW}
+    rows["crm_prd_info"] = [(1, "AB-CD-E", "n" * 51, 1, "M", day, None)]
+    for name, values in rows.items():
+        spark.createDataFrame(values, RAW[name]).write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([], LANDING).write.parquet(f"{folder}/landing_lines.parquet")
+    return str(folder)
+
+
+def test_silver_load_keeps_long_texts(spark, tmp_path):
+    source = _tables_with_long_name(spark, tmp_path)
+    counts = {r["table_name"]: r["row_count"] for r in pipeline.load_silver(spark, source, AS_OF).collect()}
+    assert counts == dict.fromkeys(RAW, 1)
+    assert spark.table("silver.crm_prd_info").first()["prd_nm"] == "n" * 51
