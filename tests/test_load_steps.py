@@ -132,3 +132,8 @@ def test_silver_load_keeps_long_texts(spark, tmp_path):
     counts = {r["table_name"]: r["row_count"] for r in pipeline.load_silver(spark, source, AS_OF).collect()}
     assert counts == dict.fromkeys(RAW, 1)
     assert spark.table("silver.crm_prd_info").first()["prd_nm"] == "n" * 51
+
+
+def test_silver_products_keep_long_names(spark, tmp_path):
+    source = _tables_with_long_name(spark, tmp_path)
+    assert [r["prd_nm"] for r in pipeline.silver_products(spark, source, AS_OF).collect()] == ["n" * 51]
