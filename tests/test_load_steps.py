@@ -137,3 +137,8 @@ def test_silver_load_keeps_long_texts(spark, tmp_path):
 def test_silver_products_keep_long_names(spark, tmp_path):
     source = _tables_with_long_name(spark, tmp_path)
     assert [r["prd_nm"] for r in pipeline.silver_products(spark, source, AS_OF).collect()] == ["n" * 51]
+
+
+def test_merged_product_versions_keep_long_names(spark, tmp_path):
+    source = _tables_with_long_name(spark, tmp_path)
+    assert [r["prd_nm"] for r in incremental.merge_product_versions(spark, source, AS_OF).collect()] == ["n" * 51]
