@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.graph import connected_components
-from strata.plans import customers
+from strata.plans import customers, reports
 from strata.plans.silver import CLEANED_TABLES_SQL
 from tests.conftest import AS_OF, duck_rows
 
@@ -91,3 +92,14 @@ def test_forecast_query_covers_each_category(spark, sf001):
     out = customers.monthly_revenue_forecast(spark, sf001, AS_OF)
     per = {r["category"]: r["n"] for r in out.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per and all(n == 3 for n in per.values())
+
+
+def scans_of_order_lines(df) -> int:
+    """How often the plan of ``df`` reads the raw order lines."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation" in line and "sls_cust_id" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("report", [reports.new_vs_returning_customers])
+def test_monthly_customer_reports_read_the_lines_once(spark, odd_dir, report):
+    assert scans_of_order_lines(report(spark, odd_dir, AS_OF)) == 1
