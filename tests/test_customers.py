@@ -100,6 +100,6 @@ def scans_of_order_lines(df) -> int:
     return sum("Relation" in line and "sls_cust_id" in line for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("report", [reports.new_vs_returning_customers])
+@pytest.mark.parametrize("report", [reports.new_vs_returning_customers, reports.cohort_retention])
 def test_monthly_customer_reports_read_the_lines_once(spark, odd_dir, report):
     assert scans_of_order_lines(report(spark, odd_dir, AS_OF)) == 1
