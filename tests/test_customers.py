@@ -103,3 +103,7 @@ def scans_of_order_lines(df) -> int:
 @pytest.mark.parametrize("report", [reports.new_vs_returning_customers, reports.cohort_retention])
 def test_monthly_customer_reports_read_the_lines_once(spark, odd_dir, report):
     assert scans_of_order_lines(report(spark, odd_dir, AS_OF)) == 1
+
+
+def test_segments_are_fitted_on_stored_features(spark, odd_dir):
+    assert scans_of_order_lines(customers.customer_segments_kmeans(spark, odd_dir, AS_OF)) == 0
