@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.codes import (
     COUNTRY_ALIASES,
@@ -371,25 +372,32 @@ def _text_columns(table: str) -> list[str]:
     return [f.name for f in RAW[table].fields if f.dataType.typeName() == "string"]
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Rows, NULLs, exact distinct values and text lengths of every column.  Values are counted as narrow (column, value) rows, so
+    a task never holds whole rows once per column."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("value")) for i, c in enumerate(df.columns)]))
+    values = df.select(cells.alias("cell")).groupBy("cell.i", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("i").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.length("value")).alias("lo"),
+        F.max(F.length("value")).alias("hi"),
+    )
+    # A table without rows has a line for each column too.
+    names = df.sparkSession.createDataFrame([(i, c, c in text) for i, c in enumerate(df.columns)], "i int, column_name string, is_text boolean")
+    return names.join(found, "i", "left").select(
+        "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")],
+        F.when(F.col("is_text"), F.col("lo")).alias("min_length"),
+        F.when(F.col("is_text"), F.col("hi")).alias("max_length"),
+    )
+
+
 def dq_column_profile(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Rows, NULLs, exact distinct values and text lengths of every raw column."""
-    parts = []
-    for table in RAW_TABLES:
-        df = read_raw(spark, source_dir, table)
-        text = set(_text_columns(table))
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in df.columns:
-            aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__n"), F.countDistinct(c).alias(f"{c}__d")]
-            if c in text:
-                aggs += [F.min(F.length(c)).alias(f"{c}__lo"), F.max(F.length(c)).alias(f"{c}__hi")]
-        agg = df.agg(*aggs)
-        rows = []
-        for c in df.columns:
-            lo = F.col(f"{c}__lo") if c in text else F.lit(None)
-            hi = F.col(f"{c}__hi") if c in text else F.lit(None)
-            rows.append((c, [F.col("_rows").cast("long"), F.col(f"{c}__n").cast("long"), F.col(f"{c}__d").cast("long"), lo.cast("int"), hi.cast("int")]))
-        part = _stack(agg, "column_name", rows, ["rows", "nulls", "distinct_values", "min_length", "max_length"])
-        parts.append(part.select(F.lit(table).alias("table_name"), "*"))
+    parts = [profile_columns(read_raw(spark, source_dir, table)).select(F.lit(table).alias("table_name"), "*") for table in RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from strata.plans import quality
 from strata.sources.csv_files import read_csv_feed
 
 
@@ -12,3 +13,7 @@ def plan_lines(df) -> list[str]:
 def test_lines_of_a_csv_file_do_not_meet_in_one_task(spark, tmp_path):
     (tmp_path / "px.csv").write_text("ID,CAT,SUBCAT,MAINTENANCE\nA,x,y,Yes\n")
     assert any("Join LeftSemi" in line and "strategy=broadcast" in line for line in plan_lines(read_csv_feed(spark, str(tmp_path), "erp_px_cat_g1v2")))
+
+
+def test_profile_does_not_repeat_whole_rows(spark, odd_dir):
+    assert not any("Expand" in line for line in plan_lines(quality.dq_column_profile(spark, odd_dir)))
