@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from strata.plans import quality
 from strata.sources.csv_files import read_csv_feed
+from strata.sources.landing import read_feed_with_arrival
+from strata.sources.tables import read_landing
 
 
 def plan_lines(df) -> list[str]:
@@ -17,3 +19,8 @@ def test_lines_of_a_csv_file_do_not_meet_in_one_task(spark, tmp_path):
 
 def test_profile_does_not_repeat_whole_rows(spark, odd_dir):
     assert not any("Expand" in line for line in plan_lines(quality.dq_column_profile(spark, odd_dir)))
+
+
+def test_delivered_lines_are_split_once(spark, sf001):
+    lines = read_feed_with_arrival(read_landing(spark, sf001), "crm_sales_details")
+    assert not any("split(" in line for line in plan_lines(lines))
