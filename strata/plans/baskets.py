@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import match_key
+from strata.operators.keys import spread
 from strata.sources.tables import read_raw
 
 
@@ -22,9 +23,9 @@ def _order_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_basket_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many orders contain 0, 1, 2, ... distinct products, and their raw lines."""
     lines = _order_products(spark, source_dir)
-    per_order = lines.groupBy("order_key").agg(
-        F.countDistinct("product").cast("int").alias("basket_size"), F.count(F.lit(1)).alias("_lines")
-    )
+    pairs = spread(lines, ["order_key", "product"], lines.count()).groupBy("order_key", "product").agg(F.count(F.lit(1)).alias("_lines"))
+    # One row per product of an order; a missing product is not counted.
+    per_order = pairs.groupBy("order_key").agg(F.count("product").cast("int").alias("basket_size"), F.sum("_lines").alias("_lines"))
     return per_order.groupBy("basket_size").agg(
         F.count(F.lit(1)).cast("long").alias("orders"), F.sum("_lines").cast("long").alias("lines")
     )

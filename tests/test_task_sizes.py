@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from strata.operators.keys import spread
 from strata.plans import quality
+from strata.plans.baskets import order_basket_sizes
 from strata.sources.csv_files import read_csv_feed
 from strata.sources.landing import read_feed_with_arrival
 from strata.sources.tables import read_landing
@@ -24,3 +26,11 @@ def test_profile_does_not_repeat_whole_rows(spark, odd_dir):
 def test_delivered_lines_are_split_once(spark, sf001):
     lines = read_feed_with_arrival(read_landing(spark, sf001), "crm_sales_details")
     assert not any("split(" in line for line in plan_lines(lines))
+
+
+def test_tasks_grow_in_number_with_the_rows(spark):
+    assert spread(spark.range(100), ["id"], 100, rows_per_task=5).rdd.getNumPartitions() == 20
+
+
+def test_order_lines_are_spread_before_they_are_grouped(spark, sf001):
+    assert any("RepartitionByExpression" in line for line in plan_lines(order_basket_sizes(spark, sf001)))
