@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from strata.operators.joins import BROADCAST_ROWS
 from strata.operators.keys import spread
 from strata.plans import quality
 from strata.plans.baskets import order_basket_sizes
+from strata.plans.gold import revenue_by_country_category_of, star_from_raw
 from strata.sources.csv_files import read_csv_feed
 from strata.sources.landing import read_feed_with_arrival
 from strata.sources.tables import read_landing
@@ -34,3 +38,11 @@ def test_tasks_grow_in_number_with_the_rows(spark):
 
 def test_order_lines_are_spread_before_they_are_grouped(spark, sf001):
     assert any("RepartitionByExpression" in line for line in plan_lines(order_basket_sizes(spark, sf001)))
+
+
+def test_lines_are_summed_per_customer_before_a_large_customer_table_is_joined(spark, sf001):
+    star = star_from_raw(spark, sf001)
+    few, many = (revenue_by_country_category_of(x) for x in (star, replace(star, dim_customer_rows=BROADCAST_ROWS + 1)))
+    sums = [sum("Aggregate [" in line for line in plan_lines(df)) for df in (few, many)]
+    assert sums[1] == sums[0] + 1
+    assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
