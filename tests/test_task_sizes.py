@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from strata.operators.joins import BROADCAST_ROWS
 from strata.operators.keys import spread
 from strata.plans import quality
 from strata.plans.baskets import order_basket_sizes
-from strata.plans.gold import revenue_by_country_category_of, star_from_raw
+from strata.plans.gold import Star, revenue_by_country_category_of, star_from_raw
+from strata.plans.reports import monthly_sales_summary_of
+from strata.schemas import GOLD
+from strata.session import resolve_as_of
 from strata.sources.csv_files import read_csv_feed
 from strata.sources.landing import read_feed_with_arrival
 from strata.sources.tables import read_landing
@@ -46,3 +50,19 @@ def test_lines_are_summed_per_customer_before_a_large_customer_table_is_joined(s
     sums = [sum("Aggregate [" in line for line in plan_lines(df)) for df in (few, many)]
     assert sums[1] == sums[0] + 1
     assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
+
+
+def test_sales_lines_are_spread_before_orders_and_customers_are_counted(spark):
+    day, later = dt.date(2024, 5, 3), dt.date(2024, 6, 1)
+    rows = [
+        ("A", 1, 7, day, None, None, 10, 1, 10),
+        ("A", 2, 7, day, None, None, None, 2, None),
+        ("B", 1, None, day, None, None, 5, None, 5),
+        (None, 1, 8, day, None, None, 5, 1, 5),
+        ("A", 1, 7, later, None, None, None, 1, None),
+        ("C", 1, 9, None, None, None, 1, 1, 1),
+    ]
+    fact = spark.createDataFrame(rows, GOLD["fact_sale"])
+    summary = monthly_sales_summary_of(Star(resolve_as_of(None), {"crm_sales_details": fact}, None, None, fact))
+    assert any("RepartitionByExpression [order_number" in line for line in plan_lines(summary))
+    assert sorted(map(tuple, summary.collect())) == [(dt.date(2024, 5, 1), 20, 4, 4, 2, 2), (dt.date(2024, 6, 1), None, 1, 1, 1, 1)]
