monthly_summary_by_change: do not read written rows back to name their parts

Symptom: updating the monthly figures read the stored lines, orders and customers more often than the update needs.
Evidence: on 5.8 million sales lines the query read 86.1 million rows; 17 million of them only to list the months just written, and a key repair also read the stored orders, which it never compares.
Fix: written parts are named after their folders without reading rows, and a month's orders and customers are stored apart, so a repair reads customers alone. Members stored by month before are still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2969 -> 2521 s, shuffle 7.88 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 10.44 -> 5.87 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 508 -> 541 MB; at 6 GB of input CPU 11929 -> 10504 s, shuffle 48.18 -> 49.45 GB, spill 0.00 -> 0.00 GB, read 62.20 -> 33.36 GB, longest task 104 -> 70 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 2297 -> 2232 s, shuffle 7.56 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 5.35 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 538 -> 541 MB.

@@ -150,8 +150,9 @@ class Warehouse:
         # Rebalancing puts few parts in each task, yet splits a large part over several.
         rows = rows.hint("rebalance", PART) if regroup else rows
         rows.write.mode("errorifexists").partitionBy(PART).parquet(path)
-        written = self.spark.read.schema(df.schema.add(PART, "string")).parquet(path)
-        names = [r[0] for r in written.select(PART).distinct().collect()]
+        # The files' folders name the parts, so no row is read back.
+        files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+        names = {file.rsplit(f"/{PART}=", 1)[1].split("/")[0] for file in files}
         return [Staged(table, f"{path}/{PART}={name}", op, name) for name in sorted(names)]
 
     def replace_by_parts(self, layer: str, table: str, df: DataFrame, part: Column) -> None:

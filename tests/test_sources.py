@@ -85,6 +85,18 @@ def test_load_refuses_text_wider_than_declared(spark):
     assert wh.read("bronze", "erp_px_cat_g1v2").first()["id"] == "x" * 50
 
 
+def test_written_parts_are_named_without_reading_rows(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "test_part_names")
+    numbers = spark.range(9).select(F.col("id").cast("int").alias("n"))
+    part = F.concat(F.lit("p"), F.col("n") % 3)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(numbers), "collect", lambda df: pytest.fail("rows were read"))
+        staged = wh.stage_parts("gold", "numbers", numbers, part, "run-a")
+        assert wh.stage_parts("gold", "numbers", numbers.filter("n < 0"), part, "run-b") == []
+    assert [s.part for s in staged] == ["p0", "p1", "p2"]
+    assert sorted(r.n for r in spark.read.parquet(staged[1].path).collect()) == [1, 4, 7]
+
+
 def test_parts_are_replaced_appended_and_removed(spark):
     wh = Warehouse.fresh(spark, "test_named_parts")
     frame = lambda *values: spark.createDataFrame([(v,) for v in values], "n int")
