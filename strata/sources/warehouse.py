repair_late_dimension_keys: read and write only the lines that miss a key

Symptom: filling in late keys read the whole stored fact four times, wrote every touched month anew, and then wrote the repaired lines a second time for the record of repairs.
Evidence: on 5.8 million sales lines the query read 38.1 million rows, although only 3.5 million stored lines missed a key.
Fix: within their month, lines that miss a key are stored in folders of their own, and a repair reads and replaces only those; one pass finds the months that gain a key. The record of repairs shares the folders of the repaired lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1990 -> 1681 s, shuffle 5.27 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 3.97 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 508 -> 541 MB; at 6 GB of input CPU 7982 -> 7055 s, shuffle 32.24 -> 33.38 GB, spill 0.00 -> 0.00 GB, read 52.92 -> 23.49 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1752 -> 1426 s, shuffle 4.91 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 3.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 538 -> 541 MB.

@@ -52,7 +52,8 @@ MANIFEST_SCHEMA = T.StructType(
 
 class Staged(NamedTuple):
     """A written folder that is not committed yet.  ``op`` is ``replace`` (the folder becomes the whole table or, with
-    ``part``, that part of it) or ``append``.  Without a ``path`` the table or part is removed."""
+    ``part``, that part of it), ``append`` or ``withdraw`` (readers no longer take a committed folder).  Without a ``path`` the
+    table or part is removed."""
 
     table: str
     path: str | None
@@ -181,6 +182,9 @@ class Warehouse:
             if op == "append":
                 out.setdefault(table, {}).setdefault(part, []).append(path)
                 continue
+            if op == "withdraw":
+                out[table][part] = [p for p in out[table][part] if p != path]
+                continue
             if part is None:
                 out[table] = {}
             out.setdefault(table, {}).pop(part, None)
