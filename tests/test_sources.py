@@ -110,3 +110,25 @@ def test_parts_are_replaced_appended_and_removed(spark):
         assert sorted(r.n for r in store.read("gold", "numbers").collect()) == [2, 5, 8, 30, 32]
         assert store.part_folders("gold", "numbers")["p2"][0] == old["p2"][0]
         assert sorted(r.n for r in store.read_parts("gold", "numbers", ["p0", "p1"], frame().schema).collect()) == [30]
+
+
+@pytest.mark.parametrize("bad_lines", [0, 2])
+def test_refresh_goes_through_the_lines_of_a_file_for_bad_ones_at_most_once(spark, tmp_path, monkeypatch, bad_lines):
+    # Made-up category files; the broken lines have a field too many.
+    folder = tmp_path / csv_files.FEED_FILES["erp_px_cat_g1v2"]
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text("id,cat,subcat,maintenance\nA_B,Bikes,Road,Yes\nA_B,Bikes,Road,Yes\n,,,\n" + "A_B,Bikes,Road,Yes,x\n" * bad_lines)
+    wh = Warehouse.fresh(spark, "test_refresh_passes")
+    rows_read, materialize = spark.sparkContext.accumulator(0), pipeline.materialize
+
+    def counted(df):
+        lines = materialize(df)
+        return spark.createDataFrame(lines.rdd.map(lambda row: rows_read.add(1) or row), lines.schema)
+
+    monkeypatch.setattr(pipeline, "materialize", counted)
+    monkeypatch.setattr(pipeline, "RAW_TABLES", ["erp_px_cat_g1v2"])
+    log = pipeline.refresh_from_files(wh, str(tmp_path), raise_on_failure=False).collect()
+    assert {(r["layer"], r["status"], r["row_count"]) for r in log if r["layer"] != "gold"} == {("bronze", "succeeded", 3), ("silver", "succeeded", 3)}
+    assert wh.read("bronze", "erp_px_cat_g1v2_rejected").count() == bad_lines
+    # The accepted lines take one pass, bad lines another.
+    assert rows_read.value == (3 + bad_lines) * (2 if bad_lines else 1)
